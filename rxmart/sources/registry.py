@@ -39,9 +39,9 @@ def parse_registry_date(c: Column) -> Column:
     s = strip_text(c)
     padded = F.when(F.length(s) == 5, F.concat(F.lit("0"), s)).otherwise(s)
     return F.coalesce(
-        F.try_to_date(s, F.lit("d/M/yyyy")),
-        F.when(F.length(padded) == 6, F.try_to_date(padded, F.lit("MMyyyy"))),
-        F.try_to_date(s, F.lit("M/yyyy")),
+        F.try_to_date(s, "d/M/yyyy"),
+        F.when(F.length(padded) == 6, F.try_to_date(padded, "MMyyyy")),
+        F.try_to_date(s, "M/yyyy"),
     )
 
 

@@ -29,6 +29,21 @@ LATE_DATA_DELAY = "400 days"
 DOCS_DAILY_KEYS = ["day", "state", "doc_type_id"]
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single file as a one-file glob.
+
+    The stream source lists a folder for new files; a table stored as one file
+    is matched through a glob that only that file satisfies.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        head, _, tail = path.rpartition("/")
+        return f"{head}/[{tail[0]}]{tail[1:]}"
+    return path
+
+
 def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The document table (a Parquet file or folder of files) as a stream, with its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["rx_document"])
@@ -38,8 +53,13 @@ def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def deduplicated(docs: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
-    """Each doc_id once, however late its copy arrives within the watermark delay."""
-    return docs.withWatermark("issued_at", delay).dropDuplicatesWithinWatermark(["doc_id"])
+    """Each doc_id once, however late its copy arrives within the watermark delay.
+
+    The watermark needs a time-zone-aware event time; ``issued_at`` (local time,
+    no zone) is read as session-time-zone time for that purpose only.
+    """
+    timed = docs.withColumn("_event_time", F.col("issued_at").cast("timestamp"))
+    return timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["doc_id"]).drop("_event_time")
 
 
 def conformed_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
@@ -104,7 +124,7 @@ def _static_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 def _run(spark: SparkSession, source_dir: str, name: str, start) -> DataFrame:
     root = f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
     store = TableStore(spark, root)
-    docs = document_stream(spark, table_path(source_dir, "rx_document"))
+    docs = document_stream(spark, stream_path(spark, table_path(source_dir, "rx_document")))
     query = start(store, docs, _static_visits(spark, source_dir), f"{root}/_checkpoint")
     query.awaitTermination()
     out = store.read_latest(name)
