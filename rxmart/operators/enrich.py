@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 from rxmart.functions import labels as L
 
 
-def dedup_documents(document: DataFrame) -> DataFrame:
-    """One row per ``doc_id``; repeated rows are exact copies, so any one is kept."""
-    return document.dropDuplicates(["doc_id"])
+def dedup_documents(document: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``doc_id``, keeping ``columns`` (all by default).
+
+    Repeated rows are exact copies, so a whole-row ``distinct`` keeps one of each:
+    a hash aggregate with map-side combine that spreads evenly over all columns,
+    where a first-per-key de-duplication would sort every document.
+    """
+    cols = list(columns) if columns else document.columns
+    return document.select(*cols).distinct()
 
 
 def conformed_affiliations(affiliation: DataFrame, facility: DataFrame) -> DataFrame:
@@ -74,8 +80,8 @@ def enrich_documents(
     Without a care-link table the patient is left out, which saves a join for
     facts that do not need it.
     """
-    docs = dedup_documents(document).select(
-        "doc_id", "visit_id", "doc_type_id", "issued_at", "signed_flag", "cancelled_flag", *keep
+    docs = dedup_documents(
+        document, ("doc_id", "visit_id", "doc_type_id", "issued_at", "signed_flag", "cancelled_flag", *keep)
     )
     visits = conformed_visits(visit, affiliation, facility, care_link)
     out = docs.join(visits, "visit_id", "left").select(
@@ -103,7 +109,9 @@ ENRICHED_COLUMNS = (
 
 def conform_document_labels(document: DataFrame) -> DataFrame:
     """Version, channel, flags and QR code conformed to the mart's unknown and default values."""
-    return dedup_documents(document).select(
+    return dedup_documents(
+        document, ("doc_id", "app_version", "channel", "signed_flag", "cancelled_flag", "qr_code")
+    ).select(
         "doc_id",
         L.trimmed_or_unknown("app_version").alias("app_version"),
         L.channel_label("channel").alias("channel"),

@@ -57,7 +57,7 @@ def table_census(tables: dict[str, DataFrame], signups_daily_fact: DataFrame) ->
 def document_link_coverage(document: DataFrame, visit: DataFrame, affiliation: DataFrame,
                            facility: DataFrame, care_link: DataFrame) -> DataFrame:
     """How many documents reach each link of the conformance chain (one row)."""
-    docs = document.select("doc_id", "visit_id").dropDuplicates(["doc_id"])
+    docs = document.select("doc_id", "visit_id").distinct()
     v = visit.select("visit_id", "affiliation_id", "care_link_id", F.lit(True).alias("has_visit"))
     a = affiliation.select("affiliation_id", "facility_id", F.lit(True).alias("has_affiliation"))
     fac = facility.select("facility_id", F.lit(True).alias("has_facility"), F.col("state").alias("facility_state"))
