@@ -56,6 +56,9 @@ class TableStore:
         return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
 
     def read_latest(self, name: str) -> DataFrame | None:
+        """The newest published rows of ``name`` (plain versions or a partitioned table)."""
+        if self._exists(f"{self.table_dir(name)}/manifests"):
+            return PartitionedTable(self, name, "").read()
         path = self.latest_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
@@ -82,6 +85,75 @@ class TableStore:
         return self.spark.read.parquet(path)
 
 
+class PartitionedTable:
+    """A table kept as partitions that runs rewrite independently, published through manifests.
+
+    Each run writes only the partitions it changes, into its own run folder. A
+    manifest lists, for every partition value, the folder holding its current
+    rows; a new manifest (the previous entries plus the rewritten partitions) is
+    written as a small Spark job, so it is visible only once committed. Readers
+    take the newest committed manifest. A run that stops before its manifest is
+    committed leaves the table as it was. Nothing is overwritten or deleted.
+    """
+
+    def __init__(self, store: TableStore, name: str, column: str):
+        self.store = store
+        self.spark = store.spark
+        self.name = name
+        self.column = column
+        self.base = store.table_dir(name)
+
+    def manifest(self) -> dict[int, str]:
+        """Partition value → folder, from the newest committed manifest (empty when none)."""
+        versions = [v for v in self.store._list_dirs(f"{self.base}/manifests")
+                    if self.store._exists(f"{self.base}/manifests/{v}/{SUCCESS_MARKER}")]
+        if not versions:
+            return {}
+        rows = self.spark.read.json(f"{self.base}/manifests/{versions[-1]}", schema="part long, path string")
+        return {r["part"]: r["path"] for r in rows.collect()}
+
+    def read(self, parts: list[int] | None = None, schema=None) -> DataFrame | None:
+        """Rows of the listed partitions (all by default), or None when the table has none."""
+        entries = self.manifest()
+        paths = [p for k, p in sorted(entries.items()) if parts is None or k in parts]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def stage(self, rows: DataFrame, sort_within: list[str] | None = None) -> str:
+        """Write ``rows`` (with the partition column) into a new run folder; nothing is published yet."""
+        run_dir = f"{self.base}/runs/r{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        out = rows.repartition(self.column)
+        if sort_within:
+            out = out.sortWithinPartitions(*sort_within)
+        out.write.mode("errorifexists").partitionBy(self.column).parquet(run_dir)
+        return run_dir
+
+    def commit(self, run_dir: str, keep=None) -> None:
+        """Publish a staged run with a new manifest.
+
+        ``keep(part)`` says which partitions of the previous manifest stay as they
+        are; every other previous partition is replaced by the run's partition of
+        the same value, or dropped when the run has none. Without ``keep`` the run
+        replaces the whole table.
+        """
+        prefix = f"{self.column}="
+        written = {int(d[len(prefix):]): f"{run_dir}/{d}" for d in self.store._list_dirs(run_dir)
+                   if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit()}
+        entries = {k: p for k, p in self.manifest().items() if keep(k)} if keep is not None else {}
+        entries.update(written)
+        manifest = f"{self.base}/manifests/m{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(sorted(entries.items()), "part long, path string") \
+            .coalesce(1).write.mode("errorifexists").json(manifest)
+
+    def write(self, rows: DataFrame, keep=None, sort_within: list[str] | None = None) -> None:
+        """Stage ``rows`` and publish them (see :meth:`stage` and :meth:`commit`)."""
+        self.commit(self.stage(rows, sort_within), keep)
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Insert new keys and overwrite the non-key columns of existing keys.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxmart.config import warehouse_root
 from rxmart.functions import labels as L
 from rxmart.operators import enrich, facts, quality
-from rxmart.operators.tables import TableStore, append_new, merge_partials, upsert
+from rxmart.operators.tables import PartitionedTable, TableStore, append_new, merge_partials, upsert
 from rxmart.plans.mart import DIMENSION_TABLES, SNAPSHOT_TABLES, Mart
 from rxmart.sources import readers
 
@@ -43,7 +43,12 @@ def store_for(spark: SparkSession) -> TableStore:
 
 def _summary(spark: SparkSession, published: list[tuple[str, str]]) -> DataFrame:
     """Row counts of the published versions, one row per table."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+    def rows_of(name: str, path: str) -> DataFrame:
+        if name == "issuance":
+            return PartitionedTable(TableStore(spark, path.rsplit("/", 1)[0]), name, ID_BUCKET).read(
+                schema=ISSUANCE_SCHEMA)
+        return spark.read.parquet(path)
+    parts = [rows_of(name, path).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(name).alias("table_name"), "rows", F.lit(path).alias("version")) for name, path in published]
     out = parts[0]
     for p in parts[1:]:
@@ -53,22 +58,43 @@ def _summary(spark: SparkSession, published: list[tuple[str, str]]) -> DataFrame
 
 # issuance ----------------------------------------------------------------------
 
-def with_id_bucket(df: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    return df.withColumn(ID_BUCKET, F.floor(F.col("doc_id") / F.lit(batch_size)).cast("bigint"))
+ISSUANCE_SCHEMA = (
+    "doc_id bigint, day date, issued_at timestamp_ntz, prescriber_id bigint, state string, doc_type_id int, "
+    "facility_id bigint, signed boolean, cancelled boolean, qr_code string"
+)
+
+
+def with_id_bucket(df: DataFrame) -> DataFrame:
+    """The issuance partition: ``doc_id div BATCH_SIZE`` (fixed, so partitions never move)."""
+    return df.withColumn(ID_BUCKET, F.floor(F.col("doc_id") / F.lit(BATCH_SIZE)).cast("bigint"))
+
+
+def issuance_table(store: TableStore) -> PartitionedTable:
+    return PartitionedTable(store, "issuance", ID_BUCKET)
+
+
+def read_issuance(store: TableStore) -> DataFrame | None:
+    """The published issuance rows (without the partition column), or None before the first load."""
+    return issuance_table(store).read(schema=ISSUANCE_SCHEMA)
 
 
-def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True) -> DataFrame:
-    """Check the issuance contract, then publish it partitioned by doc_id range.
+def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, keep=None) -> DataFrame:
+    """Stage rows partitioned by doc_id range, check the issuance contract, then publish.
 
-    A violation (NULL key columns or repeated doc_id) raises before anything is
-    published. Rows are sorted by prescriber and day inside each file, so
-    drill-downs on one prescriber skip most row groups.
+    The contract (no NULL key columns, no repeated doc_id) is checked on the
+    staged files, so the rows are computed once; a violation raises before the
+    manifest is written, leaving the published table unchanged. Rows are sorted by
+    prescriber and day inside each file, so drill-downs on one prescriber skip
+    most row groups. ``keep`` names the partitions of the previous version that
+    stay (see :class:`PartitionedTable`).
     """
+    table = issuance_table(store)
+    run_dir = table.stage(with_id_bucket(rows), sort_within=["prescriber_id", "day"])
     if check:
-        quality.assert_contract(quality.check_issuance_contract(rows), "issuance")
-    bucketed = with_id_bucket(rows).repartition(ID_BUCKET)
-    path = store.publish("issuance", bucketed, partition_by=[ID_BUCKET], sort_within=["prescriber_id", "day"])
-    return store.spark.read.parquet(path).drop(ID_BUCKET)
+        staged = store.spark.read.parquet(run_dir).drop(ID_BUCKET)
+        quality.assert_contract(quality.check_issuance_contract(staged), "issuance")
+    table.commit(run_dir, keep=keep)
+    return read_issuance(store)
 
 
 def lookback_point(loaded_max: int, source_min: int, batch_size: int = BATCH_SIZE,
@@ -83,24 +109,31 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
 
     Empty target: load every document. Otherwise re-read documents from the
     look-back point, replace target rows with the same doc_id, insert new ones and
-    keep older rows unchanged; publish the result as a new version. Only two
-    scalars (the target's highest id and the source's lowest) reach the driver.
+    keep older rows unchanged. Only the id-range partitions at or after the
+    look-back point are rewritten; earlier partitions stay in place and the new
+    manifest points at them, so a nightly run costs the look-back window, not the
+    table. Only two scalars (the target's highest id and the source's lowest)
+    reach the driver.
     """
-    current = store.read_latest("issuance")
+    table = issuance_table(store)
+    current = read_issuance(store)
     loaded_max = None if current is None else current.agg(F.max("doc_id")).first()[0]
     if loaded_max is None:
         return publish_issuance(store, m.issuance)
     source_min = m.src.document.agg(F.min("doc_id")).first()[0]
     if source_min is None:
-        return current.drop(ID_BUCKET)
+        return current
     point = lookback_point(loaded_max, source_min, batch_size, lookback)
+    first_part = point // BATCH_SIZE
     s = m.src
     fresh = facts.issuance(enrich.enrich_documents(
         s.document.where(F.col("doc_id") >= F.lit(point)), s.visit, s.affiliation, s.facility, None,
         keep=("qr_code",),
     ))
-    kept = current.drop(ID_BUCKET).where(F.col("doc_id") < F.lit(point))
-    return publish_issuance(store, upsert(kept, fresh, ["doc_id"]))
+    touched = [k for k in table.manifest() if k >= first_part]
+    old = table.read(parts=touched, schema=ISSUANCE_SCHEMA) if touched else None
+    rows = fresh if old is None else upsert(old.where(F.col("doc_id") < F.lit(point)), fresh, ["doc_id"])
+    return publish_issuance(store, rows, keep=lambda k: k < first_part)
 
 
 # document facts ------------------------------------------------------------------
@@ -202,7 +235,7 @@ def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None =
     published += refresh_document_facts(store, m)
     issuance_rows = publish_issuance(store, m.issuance)
     m.set("issuance", issuance_rows)
-    published.append(("issuance", store.latest_path("issuance")))
+    published.append(("issuance", issuance_table(store).base))
     peak = store.publish("peak_day", m.peak_day)
     published.append(("peak_day", peak))
     published += refresh_prescriber_facts(store, m)

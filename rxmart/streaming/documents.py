@@ -100,9 +100,29 @@ def start_docs_daily(store: TableStore, docs: DataFrame, visits: DataFrame, chec
     return writer.start()
 
 
+def _upsert_issuance_batch(store: TableStore):
+    """Upsert a micro-batch into the id-range partitions it touches; other partitions stay in place."""
+    from rxmart.plans import loads
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = {r[0] for r in loads.with_id_bucket(batch).select(loads.ID_BUCKET).distinct().collect()}
+        if not touched:
+            return
+        table = loads.issuance_table(store)
+        present = [k for k in table.manifest() if k in touched]
+        old = table.read(parts=present, schema=loads.ISSUANCE_SCHEMA) if present else None
+        rows = batch if old is None else upsert(old, batch, ["doc_id"])
+        loads.publish_issuance(store, rows, keep=lambda k: k not in touched)
+    return write
+
+
 def start_issuance_upsert(store: TableStore, docs: DataFrame, visits: DataFrame, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the issuance table current by upserting streamed documents by doc_id."""
+    """Keep the issuance table current by upserting streamed documents by doc_id.
+
+    Each micro-batch rewrites only the doc_id-range partitions it touches, so the
+    cost of a batch follows its size, not the table's.
+    """
     rows = conformed_stream(docs, visits).where(F.col("prescriber_id").isNotNull()).select(
         "doc_id", "day", "issued_at", "prescriber_id", "state", "doc_type_id", "facility_id", "signed",
         "cancelled", L.blank_to_null("qr_code").alias("qr_code"),
@@ -110,7 +130,7 @@ def start_issuance_upsert(store: TableStore, docs: DataFrame, visits: DataFrame,
     writer = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_into(store, "issuance", ["doc_id"]))
+        .foreachBatch(_upsert_issuance_batch(store))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
