@@ -165,7 +165,7 @@ def merge_partial_counts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZ
     in a new staging version instead of adding to them, and the merge ignores
     repeated (batch, key) rows, so the result equals a single pass.
     """
-    partials = staged_partials(m.enriched_no_patient, "docs_daily", batch_size)
+    partials = staged_partials(m.conformed(), "docs_daily", batch_size)
     path = store.publish("docs_daily_partials", partials, partition_by=["batch_no"])
     staged = store.spark.read.parquet(path)
     return merge_partials(staged, ADDITIVE_KEYS["docs_daily"]).select(
@@ -177,7 +177,6 @@ def materialise_enriched(store: TableStore, m: Mart) -> None:
     path = store.publish("conformed_documents", m.enriched)
     e = store.spark.read.parquet(path)
     m.set("enriched", e)
-    m.set("enriched_no_patient", e.drop("patient_id"))
 
 
 def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE) -> list[tuple[str, str]]:
@@ -185,7 +184,7 @@ def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_S
     published = []
     for name in DOCUMENT_FACTS:
         if name in ADDITIVE_KEYS:
-            partials = staged_partials(m.enriched_no_patient, name, batch_size)
+            partials = staged_partials(m.conformed(("channel", "app_version")), name, batch_size)
             df = merge_partials(partials, ADDITIVE_KEYS[name])
         else:
             df = m.table(name)

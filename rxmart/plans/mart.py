@@ -41,7 +41,7 @@ class Mart:
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._memo:
             df = None
-            if self.stored is not None:
+            if self.stored is not None and name in MART_TABLES:
                 df = self.stored.read_latest(name)
             self._memo[name] = df if df is not None else build()
         return self._memo[name]
@@ -54,6 +54,23 @@ class Mart:
         self._memo[name] = df
 
     # conformed documents -------------------------------------------------
+    def conformed(self, keep: tuple[str, ...] = (), patient: bool = False) -> DataFrame:
+        """Conformed documents with only the raw columns ``keep`` and, if asked, the patient.
+
+        De-duplication compares whole rows, so each fact asks only for the columns
+        it needs and the scan stays pruned. Once :meth:`set` has given a
+        materialised copy (``enriched``), every variant is a projection of it.
+        """
+        if "enriched" in self._memo:
+            e = self._memo["enriched"]
+            wanted = (*enrich.ENRICHED_COLUMNS, "issued_at", *keep)
+            return e.select(*[c for c in e.columns if c in wanted and (patient or c != "patient_id")])
+        key = f"conformed:{','.join(keep)}:{patient}"
+        return self._get(key, lambda: enrich.enrich_documents(
+            self.src.document, self.src.visit, self.src.affiliation, self.src.facility,
+            self.src.care_link if patient else None, keep=keep,
+        ))
+
     @property
     def enriched(self) -> DataFrame:
         """Conformed documents with patient and raw labels (see :func:`enrich.enrich_documents`)."""
@@ -62,14 +79,6 @@ class Mart:
             keep=("channel", "app_version", "qr_code"),
         ))
 
-    @property
-    def enriched_no_patient(self) -> DataFrame:
-        """Conformed documents without the care-link join, for facts that need no patient."""
-        return self._get("enriched_no_patient", lambda: enrich.enrich_documents(
-            self.src.document, self.src.visit, self.src.affiliation, self.src.facility, None,
-            keep=("channel", "app_version", "qr_code"),
-        ))
-
     # dimensions ----------------------------------------------------------
     @property
     def dim_date(self):
@@ -98,23 +107,23 @@ class Mart:
     # facts -----------------------------------------------------------------
     @property
     def docs_daily(self):
-        return self._get("docs_daily", lambda: facts.docs_daily(self.enriched_no_patient))
+        return self._get("docs_daily", lambda: facts.docs_daily(self.conformed()))
 
     @property
     def channel_daily(self):
-        return self._get("channel_daily", lambda: facts.channel_daily(self.enriched_no_patient))
+        return self._get("channel_daily", lambda: facts.channel_daily(self.conformed(("channel",))))
 
     @property
     def version_daily(self):
-        return self._get("version_daily", lambda: facts.version_daily(self.enriched_no_patient))
+        return self._get("version_daily", lambda: facts.version_daily(self.conformed(("app_version",))))
 
     @property
     def prescriber_daily(self):
-        return self._get("prescriber_daily", lambda: facts.prescriber_daily(self.enriched_no_patient))
+        return self._get("prescriber_daily", lambda: facts.prescriber_daily(self.conformed()))
 
     @property
     def prescriber_type_daily(self):
-        return self._get("prescriber_type_daily", lambda: facts.prescriber_type_daily(self.enriched_no_patient))
+        return self._get("prescriber_type_daily", lambda: facts.prescriber_type_daily(self.conformed()))
 
     @property
     def specialty_daily(self):
@@ -122,11 +131,11 @@ class Mart:
 
     @property
     def prescriber_patient_daily(self):
-        return self._get("prescriber_patient_daily", lambda: facts.prescriber_patient_daily(self.enriched))
+        return self._get("prescriber_patient_daily", lambda: facts.prescriber_patient_daily(self.conformed(patient=True)))
 
     @property
     def facility_patient_daily(self):
-        return self._get("facility_patient_daily", lambda: facts.facility_patient_daily(self.enriched))
+        return self._get("facility_patient_daily", lambda: facts.facility_patient_daily(self.conformed(patient=True)))
 
     @property
     def affiliation_links(self):
@@ -135,15 +144,15 @@ class Mart:
     @property
     def drug_monthly(self):
         return self._get("drug_monthly", lambda: facts.drug_monthly(
-            self.enriched_no_patient, self.src.item, self.src.drug))
+            self.conformed(), self.src.item, self.src.drug))
 
     @property
     def issuance(self):
-        return self._get("issuance", lambda: facts.issuance(self.enriched_no_patient))
+        return self._get("issuance", lambda: facts.issuance(self.conformed(("qr_code",))))
 
     @property
     def peak_day(self):
-        return self._get("peak_day", lambda: facts.peak_day(self.enriched, self.prescriber_patient_daily))
+        return self._get("peak_day", lambda: facts.peak_day(self.conformed(), self.prescriber_patient_daily))
 
     @property
     def registration_totals(self):
@@ -153,16 +162,16 @@ class Mart:
     @property
     def signups_daily(self):
         return self._get("signups_daily", lambda: facts.signups_daily(
-            self.src.prescriber, self.src.person, self.enriched_no_patient))
+            self.src.prescriber, self.src.person, self.conformed()))
 
     @property
     def issuers_monthly(self):
         return self._get("issuers_monthly", lambda: facts.issuers_monthly(
-            self.enriched_no_patient, self.src.prescriber))
+            self.conformed(), self.src.prescriber))
 
     @property
     def activity_span(self):
-        return self._get("activity_span", lambda: facts.activity_span(self.enriched_no_patient, self.src.prescriber))
+        return self._get("activity_span", lambda: facts.activity_span(self.conformed(), self.src.prescriber))
 
     # snapshots -------------------------------------------------------------
     @property
