@@ -13,7 +13,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -166,9 +166,17 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The first row per key in ``order`` (for instance by batch, then position)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """The first row per key in ascending ``order`` (for instance by batch, then position).
+
+    An arg-min aggregate over a struct led by the order columns: partial minima
+    combine map-side, so a key repeated millions of times never gathers its rows
+    in one task the way a ranking window would.
+    """
+    others = [c for c in rows.columns if c not in keys]
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in others])
+    return rows.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
+        *keys, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
 def append_new(target: DataFrame, rows: DataFrame, keys: list[str] | None = None, order: list | None = None) -> DataFrame:

@@ -138,12 +138,13 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
 
 # document facts ------------------------------------------------------------------
 
-def staged_partials(e: DataFrame, fact: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Per-batch partial counts of an additive fact (batch = doc_id range from the lowest id).
+def staged_partials(e: DataFrame, fact: str, batch_size: int = BATCH_SIZE, lo: int | None = None) -> DataFrame:
+    """Per-batch partial counts of an additive fact (batch = doc_id range from the lowest id ``lo``).
 
     The batch number is one more grouping key of the same single-pass aggregate.
     """
-    lo = e.agg(F.min("doc_id")).first()[0] or 0
+    if lo is None:
+        lo = e.agg(F.min("doc_id")).first()[0] or 0
     rows = e.withColumn("batch_no", F.floor((F.col("doc_id") - F.lit(lo)) / F.lit(batch_size)).cast("int"))
     if fact in ("prescriber_daily", "prescriber_type_daily"):
         rows = rows.where(F.col("prescriber_id").isNotNull())
@@ -182,9 +183,10 @@ def materialise_enriched(store: TableStore, m: Mart) -> None:
 def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE) -> list[tuple[str, str]]:
     """Build and publish the ten document facts; additive ones from merged per-batch partials."""
     published = []
+    lo = m.src.document.agg(F.min("doc_id")).first()[0] or 0
     for name in DOCUMENT_FACTS:
         if name in ADDITIVE_KEYS:
-            partials = staged_partials(m.conformed(("channel", "app_version")), name, batch_size)
+            partials = staged_partials(m.conformed(("channel", "app_version")), name, batch_size, lo)
             df = merge_partials(partials, ADDITIVE_KEYS[name])
         else:
             df = m.table(name)
@@ -222,11 +224,8 @@ def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None =
     still published. Running it twice publishes identical tables.
     """
     store = store or store_for(spark)
-    report = readers.read_sources_report(spark, source_dir)
-    bad = [r["table_name"] for r in report.where(~F.col("schema_ok")).collect()]
-    if bad:
-        raise readers.SchemaMismatch("source schema mismatch: " + ", ".join(bad))
-    m = Mart(spark, source_dir)
+    readers.check_source_schemas(spark, source_dir)
+    m = Mart(spark, source_dir, check=False)
     materialise_enriched(store, m)
     published = []
     for name in DIMENSION_TABLES:

@@ -83,6 +83,17 @@ class Sources:
         raise AttributeError(name)
 
 
+def check_source_schemas(spark: SparkSession, source_dir: str) -> None:
+    """Raise :class:`SchemaMismatch` naming every source table whose stored schema does not match."""
+    bad = []
+    for table in SOURCE_TABLES:
+        problems = schema_problems(SOURCE_SCHEMAS[table], stored_schema(spark, source_dir, table))
+        if problems:
+            bad.append(f"{table} ({'; '.join(problems)})")
+    if bad:
+        raise SchemaMismatch("source schema mismatch: " + ", ".join(bad))
+
+
 def read_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source table: rows stored, declared column count and whether the schema matches.
 
