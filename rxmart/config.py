@@ -14,7 +14,8 @@ WAREHOUSE_CONF = "spark.rxmart.warehouse"
 
 # Settings that suit the mart's workload on a cluster: adaptive execution for
 # runtime broadcast decisions, skewed-join splitting (one visit, link or
-# prescriber can carry a large share of all documents) and partition coalescing.
+# prescriber can carry a large share of all documents), partition coalescing, and
+# min/max/count answered from Parquet footers (id bounds of the loaders).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

@@ -116,10 +116,13 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
     reach the driver.
     """
     table = issuance_table(store)
-    current = read_issuance(store)
-    loaded_max = None if current is None else current.agg(F.max("doc_id")).first()[0]
+    parts = table.manifest()
+    # Partitions are id ranges, so the highest id sits in the highest partition.
+    top = table.read(parts=[max(parts)], schema=ISSUANCE_SCHEMA) if parts else None
+    loaded_max = None if top is None else top.agg(F.max("doc_id")).first()[0]
     if loaded_max is None:
         return publish_issuance(store, m.issuance)
+    current = read_issuance(store)
     source_min = m.src.document.agg(F.min("doc_id")).first()[0]
     if source_min is None:
         return current
@@ -130,7 +133,7 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
         s.document.where(F.col("doc_id") >= F.lit(point)), s.visit, s.affiliation, s.facility, None,
         keep=("qr_code",),
     ))
-    touched = [k for k in table.manifest() if k >= first_part]
+    touched = [k for k in parts if k >= first_part]
     old = table.read(parts=touched, schema=ISSUANCE_SCHEMA) if touched else None
     rows = fresh if old is None else upsert(old.where(F.col("doc_id") < F.lit(point)), fresh, ["doc_id"])
     return publish_issuance(store, rows, keep=lambda k: k < first_part)
