@@ -197,3 +197,4 @@ def check_source_contract(df: DataFrame, table: str) -> DataFrame:
 def check_source_contracts(tables: dict[str, DataFrame]) -> DataFrame:
     """:func:`check_source_contract` for every source table, one row each."""
     return union_all([check_source_contract(tables[t], t) for t in SOURCE_TABLES if t in tables])
+

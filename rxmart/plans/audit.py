@@ -274,3 +274,8 @@ def institution_type_mix(m, key: str, f: Slice) -> DataFrame:
         .groupBy("doc_type_id").agg(F.count(F.lit(1)).cast("bigint").alias("docs"))
         .orderBy(F.desc("docs"), "doc_type_id")
     )
+
+
+def prescriber_monthly_running_total(m, prescriber_id: int, f: Slice) -> DataFrame:
+    """One prescriber's monthly documents with their cumulative total over the slice. Filters P S."""
+    return measures.running_total(prescriber_monthly(m, prescriber_id, f), "month", "docs").orderBy("month")

@@ -186,3 +186,19 @@ def filter_options(m) -> DataFrame:
 def data_freshness(m) -> DataFrame:
     """Latest document day and the number of documents; NULL and 0 when there are none."""
     return m.docs_daily.agg(F.max("day").alias("latest_day"), _count_sum("docs", "documents"))
+
+
+def version_share(m, f: Slice) -> DataFrame:
+    """Each known app version's percentage of the listed versions' documents. Filters P S."""
+    return measures.share_of_total(documents_by_version(m, f), "docs").orderBy(F.desc("docs"), "app_version")
+
+
+def top_specialties_share(m, f: Slice, k: int = 10) -> DataFrame:
+    """The top specialty labels with each one's percentage of the top labels' total. Filters P S."""
+    rows = top_specialties(m, f, k)
+    return measures.share_of_total(rows, "docs").orderBy(F.desc("docs"), F.asc_nulls_last("specialty"))
+
+
+def documents_by_month_running_total(m, f: Slice) -> DataFrame:
+    """Monthly documents with the cumulative total over the slice; absent months not filled. Filters P S T."""
+    return measures.running_total(documents_by_month(m, f), "month", "docs").orderBy("month")

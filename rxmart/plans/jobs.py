@@ -507,3 +507,39 @@ def replace_table(spark, source_dir):
 def _fresh_root(spark, name: str) -> str:
     import uuid
     return f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# shares, running totals and laws -----------------------------------------------------
+
+def version_share(spark, source_dir):
+    return documents.version_share(_mart(spark, source_dir), ALL_TIME)
+
+
+def top_specialties_share(spark, source_dir):
+    return documents.top_specialties_share(_mart(spark, source_dir), ALL_TIME)
+
+
+def documents_by_month_running_total(spark, source_dir):
+    return documents.documents_by_month_running_total(_mart(spark, source_dir), ALL_TIME)
+
+
+def issuers_by_state_share(spark, source_dir):
+    return prescribers.issuers_by_state_share(_mart(spark, source_dir), ALL_TIME)
+
+
+def inactivity_share(spark, source_dir):
+    return prescribers.inactivity_share(_mart(spark, source_dir), ALL_TIME)
+
+
+def signups_running_total(spark, source_dir):
+    return prescribers.signups_running_total(_mart(spark, source_dir), ALL_TIME)
+
+
+def prescriber_monthly_running_total(spark, source_dir):
+    m = _mart(spark, source_dir)
+    return audit.prescriber_monthly_running_total(m, busiest_prescriber(m), ALL_TIME)
+
+
+def mart_invariants(spark, source_dir):
+    from rxmart.plans import invariants
+    return invariants.mart_invariants(_mart(spark, source_dir))

@@ -147,3 +147,19 @@ def documents_per_person(m, f: Slice) -> DataFrame:
     """Documents per distinct person for the top specialty labels. Filters P S."""
     return measures.documents_per_person(specialty_workforce(m, f)).orderBy(
         F.desc("people"), F.desc("docs"), "specialty")
+
+
+def issuers_by_state_share(m, f: Slice) -> DataFrame:
+    """Issuing people per known document state with each state's percentage of the listed total. Filters P."""
+    return measures.share_of_total(issuers_by_state(m, f), "people").orderBy(F.desc("people"), "state")
+
+
+def inactivity_share(m, f: Slice) -> DataFrame:
+    """The four inactivity bands with each band's percentage of the inactive people. Filters S."""
+    rows = inactivity_bands(m, f).withColumn("_o", F.monotonically_increasing_id())
+    return measures.share_of_total(rows, "people").orderBy("_o").drop("_o")
+
+
+def signups_running_total(m, f: Slice) -> DataFrame:
+    """Monthly sign-ups with the cumulative total over all history, licence state or overall. Filters S."""
+    return measures.running_total(signups_by_month(m, f), "month", "signups").orderBy("month")

@@ -145,12 +145,14 @@ FROM ibs ORDER BY people DESC, state"""
 
 REFERENCE_DAY_CTE = "r AS (SELECT max(day) AS r FROM enr WHERE prescriber_id IS NOT NULL)"
 
-INACTIVITY_BANDS_SQL = "WITH " + ACTIVITY_SPAN_BASE + ", " + REFERENCE_DAY_CTE + """,
+INACTIVITY_BANDS_CTE = ACTIVITY_SPAN_BASE + ", " + REFERENCE_DAY_CTE + """,
 spine(band, o) AS (VALUES ('31-60', 0), ('61-90', 1), ('91-120', 2), ('120+', 3)),
 idle AS (SELECT (SELECT r FROM r) - last_day AS idle FROM span WHERE state = '**'),
 b AS (SELECT CASE WHEN idle > 120 THEN '120+' WHEN idle > 90 THEN '91-120' WHEN idle > 60 THEN '61-90'
-                  WHEN idle > 30 THEN '31-60' END AS band FROM idle)
-SELECT spine.band, count(b.band) AS people FROM spine LEFT JOIN b USING (band) GROUP BY spine.band, o ORDER BY o"""
+                  WHEN idle > 30 THEN '31-60' END AS band FROM idle),
+bands AS (SELECT spine.band, o, count(b.band) AS people FROM spine LEFT JOIN b USING (band) GROUP BY spine.band, o)"""
+
+INACTIVITY_BANDS_SQL = "WITH " + INACTIVITY_BANDS_CTE + " SELECT band, people FROM bands ORDER BY o"
 
 ISSUERS_BY_MONTH_SQL = "WITH " + ISSUERS_MONTHLY_BASE + """
 SELECT month, people FROM im WHERE state = '**' ORDER BY month"""
@@ -517,3 +519,43 @@ def _census_sql() -> str:
 
 
 TABLE_CENSUS_SQL = _census_sql()
+
+# shares and running totals ----------------------------------------------------------------
+
+VERSION_SHARE_SQL = "WITH " + ENRICHED_CTE + """,
+v AS (SELECT trim(app_version, ' ') AS app_version, count(*) AS docs FROM enr
+      WHERE coalesce(trim(app_version, ' '), '') <> '' AND trim(app_version, ' ') <> 'UNKNOWN' GROUP BY 1),
+t AS (SELECT sum(docs) AS total FROM v)
+SELECT app_version, docs, """ + half_up_sql("docs", "total", 1) + """ AS pct FROM v, t ORDER BY docs DESC, app_version"""
+
+TOP_SPECIALTIES_SHARE_SQL = "WITH " + SPECIALTY_DAILY_BASE + """,
+top AS (SELECT s.specialty, CAST(sum(sd.docs) AS BIGINT) AS docs FROM sd JOIN rx_specialty s USING (specialty_id)
+        GROUP BY 1 ORDER BY docs DESC, specialty NULLS LAST LIMIT 10),
+t AS (SELECT sum(docs) AS total FROM top)
+SELECT specialty, docs, """ + half_up_sql("docs", "total", 1) + """ AS pct FROM top, t
+ORDER BY docs DESC, specialty NULLS LAST"""
+
+DOCUMENTS_BY_MONTH_RUNNING_TOTAL_SQL = "WITH " + ENRICHED_CTE + """,
+mo AS (SELECT strftime(day, '%Y-%m') AS month, count(*) AS docs FROM enr GROUP BY 1)
+SELECT month, docs, CAST(sum(docs) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
+FROM mo ORDER BY month"""
+
+ISSUERS_BY_STATE_SHARE_SQL = "WITH " + ISSUERS_BY_STATE_CTE + """,
+t AS (SELECT sum(people) AS total FROM ibs)
+SELECT state, people, population, """ + half_up_sql("people", "total", 1) + """ AS pct FROM ibs, t
+ORDER BY people DESC, state"""
+
+INACTIVITY_SHARE_SQL = "WITH " + INACTIVITY_BANDS_CTE + """,
+tot AS (SELECT sum(people) AS total FROM bands)
+SELECT band, people, """ + half_up_sql("people", "total", 1) + """ AS pct FROM bands, tot ORDER BY o"""
+
+SIGNUPS_RUNNING_TOTAL_SQL = "WITH " + SIGNUPS_DAILY_BASE + """,
+mo AS (SELECT strftime(day, '%Y-%m') AS month, CAST(sum(signups) AS BIGINT) AS signups FROM signups
+       WHERE state = '**' GROUP BY 1)
+SELECT month, signups, CAST(sum(signups) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
+FROM mo ORDER BY month"""
+
+PRESCRIBER_MONTHLY_RUNNING_TOTAL_SQL = "WITH " + TARGET_CTE + """,
+mo AS (SELECT strftime(day, '%Y-%m') AS month, count(*) AS docs FROM tdocs GROUP BY 1)
+SELECT month, docs, CAST(sum(docs) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
+FROM mo ORDER BY month"""

@@ -94,3 +94,9 @@ def test_no_patient_or_tax_id_in_report_outputs(mart):
                audit.day_documents(mart, 0, "2024-01-01")]
     for df in outputs:
         assert "patient_id" not in df.columns and "tax_id" not in df.columns
+
+
+def test_mart_invariants_all_hold(mart):
+    from rxmart.plans.invariants import mart_invariants
+    rows = mart_invariants(mart).collect()
+    assert len(rows) == 8 and all(r.ok for r in rows), [r for r in rows if not r.ok]

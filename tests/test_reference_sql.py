@@ -115,6 +115,15 @@ CASES = {
     "check_issuance_contract": (jobs.check_issuance_contract, R.CHECK_ISSUANCE_CONTRACT_SQL),
     "check_source_contracts": (jobs.check_source_contracts, R.CHECK_SOURCE_CONTRACTS_SQL),
     "read_key_ranges": (jobs.read_key_ranges, R.READ_KEY_RANGES_SQL),
+    "version_share": (jobs.version_share, R.VERSION_SHARE_SQL),
+    "top_specialties_share": (jobs.top_specialties_share, R.TOP_SPECIALTIES_SHARE_SQL),
+    "documents_by_month_running_total": (jobs.documents_by_month_running_total,
+                                         R.DOCUMENTS_BY_MONTH_RUNNING_TOTAL_SQL),
+    "issuers_by_state_share": (jobs.issuers_by_state_share, R.ISSUERS_BY_STATE_SHARE_SQL),
+    "inactivity_share": (jobs.inactivity_share, R.INACTIVITY_SHARE_SQL),
+    "signups_running_total": (jobs.signups_running_total, R.SIGNUPS_RUNNING_TOTAL_SQL),
+    "prescriber_monthly_running_total": (jobs.prescriber_monthly_running_total,
+                                         R.PRESCRIBER_MONTHLY_RUNNING_TOTAL_SQL),
 }
 
 # Reports whose row order is part of their answer.
@@ -127,6 +136,8 @@ ORDERED = {
     "rank_by_peak_day", "rank_by_peak_day_all_time", "rank_institutions", "rank_institutions_all_time",
     "number_positions", "prescriber_type_mix", "prescriber_monthly", "day_type_mix", "day_documents",
     "institution_monthly", "institution_facilities", "institution_type_mix", "load_summary",
+    "version_share", "top_specialties_share", "documents_by_month_running_total", "issuers_by_state_share",
+    "inactivity_share", "signups_running_total", "prescriber_monthly_running_total",
 }
 
 
