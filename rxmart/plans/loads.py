@@ -193,7 +193,8 @@ def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_S
             df = merge_partials(partials, ADDITIVE_KEYS[name])
         else:
             df = m.table(name)
-        path = store.publish(name, df)
+        # Files sorted by day: a date-window report skips the row groups outside it.
+        path = store.publish(name, df, sort_within=["day"] if "day" in df.columns else None)
         m.set(name, store.spark.read.parquet(path))
         published.append((name, path))
     return published

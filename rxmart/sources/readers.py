@@ -150,3 +150,34 @@ def key_ranges(documents: DataFrame, batch_size: int = 2_000_000, key: str = "do
         ranges.join(counts, "batch_no", "left")
         .select("batch_no", "id_from", "id_to", F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"))
     )
+
+
+def read_jdbc_source(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    columns: list[str] | None = None,
+    key: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 64,
+) -> DataFrame:
+    """Read an operational table straight from its database, in parallel id ranges.
+
+    ``key`` and ``bounds`` split the read into ``partitions`` range queries (the
+    same id-range batching as :func:`key_ranges`), so no single connection streams
+    the whole table; ``columns`` limits the select list, so wide columns stay in
+    the database. The result carries the declared schema's column names and types.
+    """
+    reader = spark.read.option("fetchsize", "50000")
+    if key is not None and bounds is not None:
+        df = reader.jdbc(url, table, column=key, lowerBound=bounds[0], upperBound=bounds[1] + 1,
+                         numPartitions=partitions, properties=properties)
+    else:
+        df = reader.jdbc(url, table, properties=properties)
+    declared = SOURCE_SCHEMAS.get(table)
+    if declared is not None:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    if columns is not None:
+        df = df.select(*columns)
+    return df
