@@ -279,3 +279,42 @@ def institution_type_mix(m, key: str, f: Slice) -> DataFrame:
 def prescriber_monthly_running_total(m, prescriber_id: int, f: Slice) -> DataFrame:
     """One prescriber's monthly documents with their cumulative total over the slice. Filters P S."""
     return measures.running_total(prescriber_monthly(m, prescriber_id, f), "month", "docs").orderBy("month")
+
+
+# drill-downs for many keys at once ----------------------------------------------------
+
+def monthly_documents_for(m, ranking: DataFrame, f: Slice) -> DataFrame:
+    """Documents per month for every prescriber of a ranking, in one join (no per-key collect).
+
+    ``ranking`` holds ``position`` and ``prescriber_id`` (at most 500 rows, the
+    clamp of every ranking), so it is broadcast to the daily fact. Filters P S.
+    """
+    keys = F.broadcast(ranking.select("position", "prescriber_id"))
+    return (
+        apply_slice(m.prescriber_daily, f, doc_type=False).join(keys, "prescriber_id", "inner")
+        .groupBy("position", "prescriber_id", L.month_of("day").alias("month"))
+        .agg(F.sum("docs").cast("bigint").alias("docs"))
+        .orderBy("position", "month")
+    )
+
+
+def ranked_prescriber_monthly(m, f: Slice, k=20) -> DataFrame:
+    """The volume ranking's prescribers with their documents per month (the ranking's drill-down in one job)."""
+    return monthly_documents_for(m, rank_by_volume(m, f, k), f)
+
+
+def patients_for(m, ranking: DataFrame, f: Slice) -> DataFrame:
+    """Distinct patients per month and over the slice (month NULL) for every prescriber of a ranking."""
+    keys = F.broadcast(ranking.select("position", "prescriber_id"))
+    rows = apply_slice(m.prescriber_patient_daily, f, doc_type=False).join(keys, "prescriber_id", "inner")
+    per_month = rows.groupBy("position", "prescriber_id", L.month_of("day").alias("month")).agg(
+        F.count_distinct("patient_id").cast("bigint").alias("patients"))
+    total = rows.groupBy("position", "prescriber_id").agg(
+        F.count_distinct("patient_id").cast("bigint").alias("patients")).select(
+        "position", "prescriber_id", F.lit(None).cast("string").alias("month"), "patients")
+    return per_month.unionByName(total).orderBy("position", F.asc_nulls_last("month"))
+
+
+def ranked_prescriber_patients(m, f: Slice, k=20) -> DataFrame:
+    """The patient ranking's prescribers with their distinct patients per month and in total."""
+    return patients_for(m, rank_by_patients(m, f, k), f)

@@ -543,3 +543,11 @@ def prescriber_monthly_running_total(spark, source_dir):
 def mart_invariants(spark, source_dir):
     from rxmart.plans import invariants
     return invariants.mart_invariants(_mart(spark, source_dir))
+
+
+def ranked_prescriber_monthly(spark, source_dir):
+    return audit.ranked_prescriber_monthly(_mart(spark, source_dir), ALL_TIME)
+
+
+def ranked_prescriber_patients(spark, source_dir):
+    return audit.ranked_prescriber_patients(_mart(spark, source_dir), ALL_TIME)

@@ -559,3 +559,20 @@ PRESCRIBER_MONTHLY_RUNNING_TOTAL_SQL = "WITH " + TARGET_CTE + """,
 mo AS (SELECT strftime(day, '%Y-%m') AS month, count(*) AS docs FROM tdocs GROUP BY 1)
 SELECT month, docs, CAST(sum(docs) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
 FROM mo ORDER BY month"""
+
+RANKED_PRESCRIBER_MONTHLY_SQL = "WITH " + VOLUME_CTE + """,
+ranking AS (""" + ranked_sql("vol", "x.docs DESC, x.prescriber_id", 20, "x.prescriber_id") + """)
+SELECT r.position, e.prescriber_id, strftime(e.day, '%Y-%m') AS month, count(*) AS docs
+FROM enr e JOIN ranking r ON r.prescriber_id = e.prescriber_id
+GROUP BY 1, 2, 3 ORDER BY 1, 3"""
+
+RANKED_PRESCRIBER_PATIENTS_SQL = "WITH " + ENRICHED_CTE + """,
+pat AS (SELECT prescriber_id, count(DISTINCT patient_id) AS patients FROM enr
+        WHERE prescriber_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY 1),
+ranking AS (""" + ranked_sql("pat", "x.patients DESC, x.prescriber_id", 20, "x.prescriber_id") + """),
+rows AS (SELECT r.position, e.prescriber_id, e.day, e.patient_id FROM enr e
+         JOIN ranking r ON r.prescriber_id = e.prescriber_id WHERE e.patient_id IS NOT NULL)
+SELECT position, prescriber_id, strftime(day, '%Y-%m') AS month, count(DISTINCT patient_id) AS patients
+FROM rows GROUP BY 1, 2, 3
+UNION ALL
+SELECT position, prescriber_id, CAST(NULL AS VARCHAR), count(DISTINCT patient_id) FROM rows GROUP BY 1, 2"""

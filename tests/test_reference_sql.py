@@ -124,6 +124,8 @@ CASES = {
     "signups_running_total": (jobs.signups_running_total, R.SIGNUPS_RUNNING_TOTAL_SQL),
     "prescriber_monthly_running_total": (jobs.prescriber_monthly_running_total,
                                          R.PRESCRIBER_MONTHLY_RUNNING_TOTAL_SQL),
+    "ranked_prescriber_monthly": (jobs.ranked_prescriber_monthly, R.RANKED_PRESCRIBER_MONTHLY_SQL),
+    "ranked_prescriber_patients": (jobs.ranked_prescriber_patients, R.RANKED_PRESCRIBER_PATIENTS_SQL),
 }
 
 # Reports whose row order is part of their answer.
