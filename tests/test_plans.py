@@ -35,3 +35,37 @@ def test_selection_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters" in plan
     pool_plan = _plan(jobs.pool_by_type(spark, small_dir))
     assert "rx_serial" in pool_plan
+
+
+def test_hot_visit_join_is_split_and_stays_exact(spark, data_root):
+    import os
+
+    import oracle
+    from rxmart.operators import mart_sql
+
+    # Force shuffle joins and a tiny skew threshold so the hot visit (a tenth of
+    # all documents) takes the skew-join path, then check the counts are exact.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        path = os.path.join(data_root, "sf0.01")
+        df = Mart(spark, path).docs_daily
+        rows = oracle.rows_of_spark(df)
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+        assert oracle.diff(rows, oracle.rows_of_sql(oracle.duck(path), mart_sql.DOCS_DAILY_SQL)) is None
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
