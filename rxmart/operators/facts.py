@@ -243,10 +243,14 @@ def signups_daily(prescriber: DataFrame, person: DataFrame, e: DataFrame) -> Dat
 
 
 def issuing_people(e: DataFrame, prescriber: DataFrame) -> DataFrame:
-    """Documents of prescribers that have a licence row, with the licence holder's person id."""
-    return e.where(F.col("prescriber_id").isNotNull()).select("day", "state", "prescriber_id").join(
-        prescriber.select("prescriber_id", "person_id"), "prescriber_id", "inner"
-    )
+    """Issuing days of prescribers that have a licence row, with the licence holder's person id.
+
+    Documents are first reduced to distinct (day, state, prescriber) rows, so the
+    join with the licences handles prescriber-days, not documents, and a
+    prescriber issuing a large share of all documents contributes one row per day.
+    """
+    days = e.where(F.col("prescriber_id").isNotNull()).select("day", "state", "prescriber_id").distinct()
+    return days.join(prescriber.select("prescriber_id", "person_id"), "prescriber_id", "inner")
 
 
 def issuers_monthly(e: DataFrame, prescriber: DataFrame) -> DataFrame:
