@@ -9,6 +9,8 @@ reads the materialised rows, and losing an executor never recomputes the joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,65 +185,83 @@ def materialise_enriched(store: TableStore, m: Mart) -> None:
     m.set("enriched", e)
 
 
-def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE) -> list[tuple[str, str]]:
-    """Build and publish the ten document facts; additive ones from merged per-batch partials."""
-    published = []
+PARALLEL_JOBS = 4  # independent table writes submitted at once (Spark runs their tasks side by side)
+
+
+def _publish_tables(store: TableStore, m: Mart, builds, parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
+    """Publish independent tables, ``parallel`` Spark jobs at a time, then let the mart read them back.
+
+    ``builds`` holds (name, build, sort_within) entries; ``build`` returns the
+    table's DataFrame. The writes do not depend on each other, so submitting them
+    from a few driver threads keeps the executors busy while small jobs start and
+    finish; each write still publishes atomically on its own.
+    """
+    def run(entry):
+        name, build, sort_within = entry
+        return name, store.publish(name, build(), sort_within=sort_within)
+
+    if parallel > 1 and len(builds) > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            done = list(pool.map(run, builds))
+    else:
+        done = [run(b) for b in builds]
+    for name, path in done:
+        m.set(name, store.spark.read.parquet(path))
+    return done
+
+
+def _document_fact_builds(m: Mart, batch_size: int):
     lo = m.src.document.agg(F.min("doc_id")).first()[0] or 0
-    for name in DOCUMENT_FACTS:
+
+    def build(name):
         if name in ADDITIVE_KEYS:
-            partials = staged_partials(m.conformed(("channel", "app_version")), name, batch_size, lo)
-            df = merge_partials(partials, ADDITIVE_KEYS[name])
-        else:
-            df = m.table(name)
-        # Files sorted by day: a date-window report skips the row groups outside it.
-        path = store.publish(name, df, sort_within=["day"] if "day" in df.columns else None)
-        m.set(name, store.spark.read.parquet(path))
-        published.append((name, path))
-    return published
+            return lambda: merge_partials(
+                staged_partials(m.conformed(("channel", "app_version")), name, batch_size, lo), ADDITIVE_KEYS[name])
+        return lambda: m.table(name)
+
+    # Files sorted by day: a date-window report skips the row groups outside it.
+    return [(name, build(name), ["day"] if name != "affiliation_links" and name != "drug_monthly" else None)
+            for name in DOCUMENT_FACTS]
+
+
+def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE,
+                           parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
+    """Build and publish the ten document facts; additive ones from merged per-batch partials."""
+    return _publish_tables(store, m, _document_fact_builds(m, batch_size), parallel)
 
 
-def refresh_prescriber_facts(store: TableStore, m: Mart) -> list[tuple[str, str]]:
+def refresh_prescriber_facts(store: TableStore, m: Mart, parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
     """Build and publish the registration, sign-up, issuer and activity-span facts."""
-    published = []
-    for name in PRESCRIBER_FACTS:
-        path = store.publish(name, m.table(name))
-        m.set(name, store.spark.read.parquet(path))
-        published.append((name, path))
-    return published
+    return _publish_tables(store, m, [(n, lambda n=n: m.table(n), None) for n in PRESCRIBER_FACTS], parallel)
 
 
-def refresh_snapshots(store: TableStore, m: Mart) -> list[tuple[str, str]]:
+def refresh_snapshots(store: TableStore, m: Mart, parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
     """Rebuild and publish the all-time snapshots (from the facts the mart currently holds)."""
-    published = []
-    for name in SNAPSHOT_TABLES:
-        path = store.publish(name, m.table(name))
-        m.set(name, store.spark.read.parquet(path))
-        published.append((name, path))
-    return published
+    return _publish_tables(store, m, [(n, lambda n=n: m.table(n), None) for n in SNAPSHOT_TABLES], parallel)
 
 
-def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+               parallel: int = PARALLEL_JOBS) -> DataFrame:
     """Nightly job: check sources, build and publish every dimension, fact and snapshot.
 
-    Steps run in dependency order (issuance before the peak day, facts before
-    snapshots) and the first failure stops the job with the earlier versions
-    still published. Running it twice publishes identical tables.
+    Steps run in dependency order: conformed documents, then dimensions and
+    document facts, then issuance (contract-checked), the peak day and the
+    prescriber facts, then the snapshots from the published facts. Independent
+    tables of a step are written concurrently. The first failure stops the job
+    with the earlier versions still published; running it twice publishes
+    identical tables.
     """
     store = store or store_for(spark)
     readers.check_source_schemas(spark, source_dir)
     m = Mart(spark, source_dir, check=False)
     materialise_enriched(store, m)
-    published = []
-    for name in DIMENSION_TABLES:
-        published.append((name, store.publish(name, m.table(name))))
-    published += refresh_document_facts(store, m)
-    issuance_rows = publish_issuance(store, m.issuance)
-    m.set("issuance", issuance_rows)
+    dimensions = [(n, lambda n=n: m.table(n), None) for n in DIMENSION_TABLES]
+    published = _publish_tables(store, m, dimensions + _document_fact_builds(m, BATCH_SIZE), parallel)
+    m.set("issuance", publish_issuance(store, m.issuance))
     published.append(("issuance", issuance_table(store).base))
-    peak = store.publish("peak_day", m.peak_day)
-    published.append(("peak_day", peak))
-    published += refresh_prescriber_facts(store, m)
-    published += refresh_snapshots(store, m)
+    second = [("peak_day", lambda: m.peak_day, None)] + [(n, lambda n=n: m.table(n), None) for n in PRESCRIBER_FACTS]
+    published += _publish_tables(store, m, second, parallel)
+    published += refresh_snapshots(store, m, parallel)
     return _summary(spark, published)
 
 
