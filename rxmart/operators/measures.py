@@ -16,27 +16,28 @@ MAIN_CHANNELS = ("WEB", "WEB-MOBILE", "IOS", "ANDROID")  # the four channels the
 OTHERS = "Others"
 
 
-def _window(by: list[str] | None) -> Window:
+def window_over(by: list[str] | None) -> Window:
+    """A window over the ``by`` groups, or over all rows (for bounded report outputs)."""
     return Window.partitionBy(*by) if by else Window.partitionBy()
 
 
 def running_total(df: DataFrame, order: str, value: str, by: list[str] | None = None,
                   name: str = "running") -> DataFrame:
     """Cumulative sum of ``value`` in ``order`` within each ``by`` group; gaps are not filled."""
-    w = _window(by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = window_over(by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, F.sum(value).over(w).cast("bigint"))
 
 
 def share_of_total(df: DataFrame, value: str, by: list[str] | None = None, name: str = "pct",
                    scale: int = 1) -> DataFrame:
     """``100 * value / total`` over the given rows (per ``by`` group), rounded half up; 0 for a zero total."""
-    total = F.sum(value).over(_window(by))
+    total = F.sum(value).over(window_over(by))
     return df.withColumn(name, L.half_up_ratio(F.col(value), total, scale))
 
 
 def with_position(df: DataFrame, order: list, by: list[str] | None = None, name: str = "position") -> DataFrame:
     """Number rows from 1 in ``order`` (ties get distinct numbers, in the given total order)."""
-    w = _window(by).orderBy(*order)
+    w = window_over(by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 

@@ -6,7 +6,7 @@ table are folded into one aggregate so the table is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions import labels as L
@@ -40,8 +40,7 @@ def load_summary(docs_daily_fact: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def _global_order():
-    from pyspark.sql import Window
+def _global_order() -> Window:
     return Window.orderBy(F.desc("state_docs"), F.asc("state"))
 
 

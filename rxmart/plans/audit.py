@@ -131,7 +131,7 @@ def prescriber_type_mix(m, prescriber_id: int, f: Slice) -> DataFrame:
     rows = apply_slice(m.prescriber_type_daily, f, doc_type=False).where(
         F.col("prescriber_id") == F.lit(prescriber_id))
     per = rows.groupBy("doc_type_id").agg(F.sum("docs").cast("bigint").alias("docs"))
-    total = F.sum("docs").over(measures._window(None)).cast("bigint")
+    total = F.sum("docs").over(measures.window_over(None)).cast("bigint")
     return per.select("doc_type_id", "docs", total.alias("total")).orderBy(F.desc("docs"), "doc_type_id")
 
 

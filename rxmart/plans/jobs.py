@@ -18,13 +18,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from rxmart.config import warehouse_root
-from rxmart.functions.slices import Slice
+from rxmart.functions.slices import Slice, apply_slice
 from rxmart.operators import enrich, facts, quality
 from rxmart.operators.tables import TableStore
-from rxmart.plans import audit, documents, pool, prescribers
-from rxmart.plans.mart import Mart
+from rxmart.plans import audit, documents, invariants, loads, pool, prescribers
+from rxmart.plans.mart import FACT_TABLES, Mart
 from rxmart.sources import readers
+from rxmart.sources.schemas import SOURCE_TABLES
 
 ALL_TIME = Slice()
 DEFAULT_WINDOW = Slice(dt.date(2025, 7, 1), dt.date(2026, 6, 30))
@@ -95,7 +98,6 @@ def institution_keys(spark, source_dir):
 
 
 def slice_issuance(spark, source_dir):
-    from rxmart.functions.slices import apply_slice
     cols = ["doc_id", "day", "prescriber_id", "state", "doc_type_id", "facility_id", "signed", "cancelled"]
     return apply_slice(_mart(spark, source_dir).issuance, DEFAULT_WINDOW).select(*cols)
 
@@ -156,7 +158,6 @@ snap_serial_pool = _table_job("snap_serial_pool")
 
 def issuance(spark, source_dir):
     """Build the issuance table, check its contract, publish it bucketed by doc_id ranges."""
-    from rxmart.plans import loads
     return loads.publish_issuance(_store(spark), _mart(spark, source_dir).issuance)
 
 
@@ -394,7 +395,6 @@ def load_summary(spark, source_dir):
 
 
 def table_census(spark, source_dir):
-    from rxmart.plans.mart import FACT_TABLES
     m = _mart(spark, source_dir)
     return quality.table_census({t: m.table(t) for t in FACT_TABLES}, m.signups_daily)
 
@@ -431,7 +431,6 @@ def check_issuance_contract(spark, source_dir):
 
 
 def check_source_contracts(spark, source_dir):
-    from rxmart.sources.schemas import SOURCE_TABLES
     s = _mart(spark, source_dir).src
     return quality.check_source_contracts({t: s.table(t) for t in SOURCE_TABLES})
 
@@ -439,13 +438,11 @@ def check_source_contracts(spark, source_dir):
 # load jobs -------------------------------------------------------------------------
 
 def merge_partial_counts(spark, source_dir):
-    from rxmart.plans import loads
     return loads.merge_partial_counts(_store(spark), _mart(spark, source_dir))
 
 
 def load_issuance_incremental(spark, source_dir):
     """Run the incremental issuance load twice on a fresh table: a full load, then a look-back upsert."""
-    from rxmart.plans import loads
     store = TableStore(spark, _fresh_root(spark, "issuance-incremental"))
     m = _mart(spark, source_dir)
     loads.load_issuance_incremental(store, m)
@@ -453,31 +450,26 @@ def load_issuance_incremental(spark, source_dir):
 
 
 def build_mart(spark, source_dir):
-    from rxmart.plans import loads
     return loads.build_mart(spark, source_dir, TableStore(spark, _fresh_root(spark, "mart")))
 
 
 def refresh_document_facts(spark, source_dir):
-    from rxmart.plans import loads
     store = _store(spark)
     return loads._summary(spark, loads.refresh_document_facts(store, _mart(spark, source_dir)))
 
 
 def refresh_prescriber_facts(spark, source_dir):
-    from rxmart.plans import loads
     store = _store(spark)
     return loads._summary(spark, loads.refresh_prescriber_facts(store, _mart(spark, source_dir)))
 
 
 def refresh_snapshots(spark, source_dir):
-    from rxmart.plans import loads
     store = _store(spark)
     return loads._summary(spark, loads.refresh_snapshots(store, _mart(spark, source_dir)))
 
 
 def upsert_by_key(spark, source_dir):
     """Refresh the licence dimension by upsert on prescriber_id (insert new, overwrite changed)."""
-    from rxmart.plans import loads
     store = TableStore(spark, _fresh_root(spark, "upsert"))
     fresh = _mart(spark, source_dir).dim_prescriber
     loads.upsert_table(store, "dim_prescriber", fresh, ["prescriber_id"])
@@ -486,7 +478,6 @@ def upsert_by_key(spark, source_dir):
 
 def append_new_rows(spark, source_dir):
     """Load conformed document labels in two overlapping id batches; loaded keys keep their first row."""
-    from rxmart.plans import loads
     store = TableStore(spark, _fresh_root(spark, "append"))
     m = _mart(spark, source_dir)
     doc = m.src.document
@@ -505,7 +496,6 @@ def replace_table(spark, source_dir):
 
 
 def _fresh_root(spark, name: str) -> str:
-    import uuid
     return f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -541,7 +531,6 @@ def prescriber_monthly_running_total(spark, source_dir):
 
 
 def mart_invariants(spark, source_dir):
-    from rxmart.plans import invariants
     return invariants.mart_invariants(_mart(spark, source_dir))
 
 
