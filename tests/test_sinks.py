@@ -102,3 +102,20 @@ def test_build_mart_publishes_every_table_twice_identically(spark, small_dir, tm
     assert first == second and len(first) == 29
     docs = store.read_latest("docs_daily").agg(F.sum("docs")).first()[0]
     assert docs == Mart(spark, small_dir).src.document.select("doc_id").distinct().count()
+
+
+def test_schema_mismatch_is_reported_and_stops_the_build(spark, tmp_path):
+    from builder import write_sources
+    from rxmart.sources import readers
+
+    src = write_sources(spark, str(tmp_path), {})
+    # Replace the state table with one whose population is stored as text.
+    spark.createDataFrame([("AA", "Estado A", "Norte", "100")], "state string, state_name string, region string, "
+                          "population string").write.mode("overwrite").parquet(f"{src}/rx_state.parquet")
+    report = {r.table_name: r for r in readers.read_sources_report(spark, src).collect()}
+    assert report["rx_state"].schema_ok is False and report["rx_state"].rows_read == 1
+    assert all(r.schema_ok for name, r in report.items() if name != "rx_state")
+    with pytest.raises(readers.SchemaMismatch):
+        loads.build_mart(spark, src, TableStore(spark, str(tmp_path / "w")))
+    with pytest.raises(readers.SchemaMismatch):
+        Mart(spark, src).dim_state
