@@ -235,3 +235,21 @@ def test_institution_key_forms(spark, tmp_path):
             enrich.select_institution(fac, bad)
     keys = {r.facility_id: r.institution_key for r in enrich.institution_keys(fac).collect()}
     assert keys == {1: "123", 2: "123", 3: "UNIT:3", 4: "UNIT:4"}
+
+
+def test_ingredient_ranking_is_exact_beyond_the_snapshot_top(spark, small_dir):
+    # Made-up monthly drug counts: 120 texts with 1000 down to 881 items, and one
+    # more text with 10 items whose ingredient (by alias) is "RARE", also the
+    # ingredient of the 101st text.
+    m = Mart(spark, small_dir)
+    rows = [("2024-01", "AA", 1, f"DRUG{i:03d} X", 1000 - i) for i in range(120)]
+    rows.append(("2024-01", "AA", 1, "RARE Y", 10))
+    m.set("drug_monthly", spark.createDataFrame(rows, "month string, state string, doc_type_id int, drug string, "
+                                                      "items bigint"))
+    alias = spark.createDataFrame([("DRUG100 X", "RARE"), ("RARE Y", "RARE")], "drug string, ingredient string")
+    category = spark.createDataFrame([("RARE", "CAT_4")], "ingredient string, category string")
+    exact = {r.ingredient: r.items for r in documents.top_ingredients(m, Slice(), alias, category, k=200).collect()}
+    approx = {r.ingredient: r.items for r in
+              documents.top_ingredients(m, Slice(), alias, category, k=200, from_snapshot=True).collect()}
+    assert exact["RARE"] == 900 + 10
+    assert "RARE" not in approx

@@ -100,3 +100,15 @@ def test_mart_invariants_all_hold(mart):
     from rxmart.plans.invariants import mart_invariants
     rows = mart_invariants(mart).collect()
     assert len(rows) == 8 and all(r.ok for r in rows), [r for r in rows if not r.ok]
+
+
+def test_date_windows_agree_across_facts(mart):
+    def window(df):
+        return tuple(df.agg(F.min("day"), F.max("day")).first())
+
+    docs = window(mart.docs_daily)
+    for name in ("channel_daily", "version_daily"):
+        assert window(mart.table(name)) == docs, name
+    assert mart.dim_date.agg(F.max("day")).first()[0] == docs[1]
+    first, last = window(mart.prescriber_daily)
+    assert docs[0] <= first and last <= docs[1]
