@@ -119,3 +119,35 @@ def test_schema_mismatch_is_reported_and_stops_the_build(spark, tmp_path):
         loads.build_mart(spark, src, TableStore(spark, str(tmp_path / "w")))
     with pytest.raises(readers.SchemaMismatch):
         Mart(spark, src).dim_state
+
+
+def test_reports_on_the_published_mart_equal_reports_on_the_sources(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from rxmart.functions.slices import Slice
+    from rxmart.plans import audit, documents, jobs, pool, prescribers
+
+    store = TableStore(spark, str(tmp_path / "w"))
+    loads.build_mart(spark, small_dir, store).collect()
+    stored, fresh = Mart(spark, small_dir, stored=store), Mart(spark, small_dir)
+    last = fresh.docs_daily.agg(F.max("day")).first()[0]
+    window = Slice(last - dt.timedelta(days=120), last)
+    busiest = jobs.busiest_prescriber(fresh)
+    reports = [
+        lambda m: documents.document_kpis(m, Slice.last_days(last, 30)),
+        lambda m: documents.documents_by_state(m, window),
+        lambda m: documents.top_specialties(m, Slice()),
+        lambda m: prescribers.inactivity_bands(m, Slice()),
+        lambda m: prescribers.specialty_workforce(m, window),
+        lambda m: pool.pool_coverage(m, Slice()),
+        lambda m: audit.rank_by_volume(m, Slice()),
+        lambda m: audit.rank_by_patients(m, window),
+        lambda m: audit.rank_by_peak_day(m, window),
+        lambda m: audit.rank_institutions_all_time(m, Slice()),
+        lambda m: audit.prescriber_patients(m, busiest, Slice()),
+        lambda m: audit.day_documents(m, busiest, jobs.busiest_day(fresh, busiest)),
+    ]
+    for report in reports:
+        a, b = oracle.rows_of_spark(report(stored)), oracle.rows_of_spark(report(fresh))
+        assert oracle.diff(a, b, ordered=True) is None
+    assert stored.issuance.count() == fresh.issuance.count()
