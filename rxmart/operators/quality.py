@@ -19,29 +19,27 @@ class ContractViolation(RuntimeError):
 
 
 def load_summary(docs_daily_fact: DataFrame, top: int = 5) -> DataFrame:
-    """The five busiest states with the fact's total, row count and date window on every row."""
-    overall = docs_daily_fact.agg(
-        F.coalesce(F.sum("docs"), F.lit(0)).cast("bigint").alias("total_docs"),
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
-    states = (
-        docs_daily_fact.groupBy("state").agg(F.sum("docs").cast("bigint").alias("state_docs"))
-        .orderBy(F.desc("state_docs"), "state").limit(top)
+    """The five busiest states with the fact's total, row count and date window on every row.
+
+    Per-state totals first (one row per state), then the overall figures as
+    windows over those few rows, so no row is paired by a join.
+    """
+    per_state = docs_daily_fact.groupBy("state").agg(
+        F.sum("docs").cast("bigint").alias("state_docs"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
     )
-    ranked = states.select(
-        F.row_number().over(_global_order()).cast("int").alias("rank"), "state", "state_docs")
-    one = F.lit(1)
-    return (
-        ranked.withColumn("_one", one).join(overall.withColumn("_one", one), "_one")
-        .select("rank", "state", "state_docs", "total_docs", "fact_rows", "first_day", "last_day")
-        .orderBy("rank")
+    everything = Window.partitionBy()
+    ranked = per_state.select(
+        F.row_number().over(Window.orderBy(F.desc("state_docs"), F.asc("state"))).cast("int").alias("rank"),
+        "state", "state_docs",
+        F.sum("state_docs").over(everything).cast("bigint").alias("total_docs"),
+        F.sum("rows").over(everything).cast("bigint").alias("fact_rows"),
+        F.min("first").over(everything).alias("first_day"),
+        F.max("last").over(everything).alias("last_day"),
     )
-
-
-def _global_order() -> Window:
-    return Window.orderBy(F.desc("state_docs"), F.asc("state"))
+    return ranked.where(F.col("rank") <= top).orderBy("rank")
 
 
 def table_census(tables: dict[str, DataFrame], signups_daily_fact: DataFrame) -> DataFrame:
@@ -53,41 +51,60 @@ def table_census(tables: dict[str, DataFrame], signups_daily_fact: DataFrame) ->
     return union_all(parts)
 
 
-def document_link_coverage(document: DataFrame, visit: DataFrame, affiliation: DataFrame,
-                           facility: DataFrame, care_link: DataFrame) -> DataFrame:
-    """How many documents reach each link of the conformance chain (one row)."""
+def link_chain(document: DataFrame, visit: DataFrame, affiliation: DataFrame,
+               facility: DataFrame, care_link: DataFrame) -> DataFrame:
+    """One row per distinct document with a flag for each link of the conformance chain it reaches."""
     docs = document.select("doc_id", "visit_id").distinct()
     v = visit.select("visit_id", "affiliation_id", "care_link_id", F.lit(True).alias("has_visit"))
     a = affiliation.select("affiliation_id", "facility_id", F.lit(True).alias("has_affiliation"))
     fac = facility.select("facility_id", F.lit(True).alias("has_facility"), F.col("state").alias("facility_state"))
     c = care_link.where(F.col("patient_id").isNotNull()).select("care_link_id", F.lit(True).alias("has_patient"))
-    chain = (
+    return (
         docs.join(v, "visit_id", "left").join(a, "affiliation_id", "left")
         .join(fac, "facility_id", "left").join(c, "care_link_id", "left")
+        .select(
+            F.coalesce("has_visit", F.lit(False)).alias("has_visit"),
+            F.coalesce("has_affiliation", F.lit(False)).alias("has_affiliation"),
+            F.coalesce("has_facility", F.lit(False)).alias("has_facility"),
+            F.coalesce("has_patient", F.lit(False)).alias("has_patient"),
+            (L.document_state("facility_state") == F.lit(L.UNKNOWN_STATE)).alias("unknown_state"),
+        )
     )
+
+
+def document_link_coverage(document: DataFrame, visit: DataFrame, affiliation: DataFrame,
+                           facility: DataFrame, care_link: DataFrame) -> DataFrame:
+    """How many documents reach each link of the conformance chain (one row)."""
+    chain = link_chain(document, visit, affiliation, facility, care_link)
     return chain.agg(
         F.count(F.lit(1)).cast("bigint").alias("documents"),
-        F.count_if(F.col("has_visit")).cast("bigint").alias("with_visit"),
-        F.count_if(F.col("has_affiliation")).cast("bigint").alias("with_affiliation"),
-        F.count_if(F.col("has_facility")).cast("bigint").alias("with_facility"),
-        F.count_if(F.col("has_patient")).cast("bigint").alias("with_patient"),
-        F.count_if(L.document_state("facility_state") == F.lit(L.UNKNOWN_STATE)).cast("bigint").alias("unknown_state"),
+        F.count_if("has_visit").cast("bigint").alias("with_visit"),
+        F.count_if("has_affiliation").cast("bigint").alias("with_affiliation"),
+        F.count_if("has_facility").cast("bigint").alias("with_facility"),
+        F.count_if("has_patient").cast("bigint").alias("with_patient"),
+        F.count_if("unknown_state").cast("bigint").alias("unknown_state"),
     )
 
 
-def reconcile_counts(docs_daily_fact: DataFrame, coverage: DataFrame) -> DataFrame:
-    """The daily fact's total against source documents and documents that reach a facility."""
-    mart = docs_daily_fact.agg(F.coalesce(F.sum("docs"), F.lit(0)).cast("bigint").alias("mart_docs"))
-    one = F.lit(1)
-    return (
-        mart.withColumn("_one", one)
-        .join(coverage.select(F.col("documents").alias("source_docs"),
-                              F.col("with_facility").alias("reaching_facility")).withColumn("_one", one), "_one")
-        .select(
-            "mart_docs", "source_docs", "reaching_facility",
-            (F.col("source_docs") - F.col("mart_docs")).alias("missing"),
-            (F.col("source_docs") - F.col("reaching_facility")).alias("unreached"),
-        )
+def reconcile_counts(docs_daily_fact: DataFrame, chain: DataFrame) -> DataFrame:
+    """The daily fact's total against source documents and documents that reach a facility.
+
+    ``chain`` is :func:`link_chain`'s output. Both inputs meet in one global
+    aggregate over their union (fact rows carry counts, chain rows carry flags).
+    """
+    rows = union_all([
+        docs_daily_fact.select(F.col("docs").cast("bigint").alias("mart"), F.lit(None).cast("boolean").alias("fac")),
+        chain.select(F.lit(None).cast("bigint").alias("mart"), F.col("has_facility").alias("fac")),
+    ])
+    totals = rows.agg(
+        F.coalesce(F.sum("mart"), F.lit(0)).cast("bigint").alias("mart_docs"),
+        F.count("fac").cast("bigint").alias("source_docs"),
+        F.count_if("fac").cast("bigint").alias("reaching_facility"),
+    )
+    return totals.select(
+        "mart_docs", "source_docs", "reaching_facility",
+        (F.col("source_docs") - F.col("mart_docs")).alias("missing"),
+        (F.col("source_docs") - F.col("reaching_facility")).alias("unreached"),
     )
 
 
@@ -175,16 +192,15 @@ def assert_contract(report: DataFrame, table: str) -> None:
 
 
 def check_source_contract(df: DataFrame, table: str) -> DataFrame:
-    """Rows, distinct keys, repeated keys, repeated rows and NULL keys of one source table."""
+    """Rows, distinct keys, repeated keys, repeated rows and NULL keys of one source table (one aggregate)."""
     key = key_column(table)
     stats = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(key).alias("distinct_keys"),
         F.count_if(F.col(key).isNull()).alias("null_keys"),
+        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
     )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    one = F.lit(1)
-    return stats.withColumn("_one", one).join(distinct_rows.withColumn("_one", one), "_one").select(
+    return stats.select(
         F.lit(table).alias("table_name"),
         F.col("rows").cast("bigint"), F.col("distinct_keys").cast("bigint"),
         (F.col("rows") - F.col("distinct_keys") - F.col("null_keys")).cast("bigint").alias("repeated_keys"),

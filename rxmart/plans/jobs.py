@@ -407,8 +407,8 @@ def document_link_coverage(spark, source_dir):
 def reconcile_counts(spark, source_dir):
     m = _mart(spark, source_dir)
     s = m.src
-    coverage = quality.document_link_coverage(s.document, s.visit, s.affiliation, s.facility, s.care_link)
-    return quality.reconcile_counts(m.docs_daily, coverage)
+    chain = quality.link_chain(s.document, s.visit, s.affiliation, s.facility, s.care_link)
+    return quality.reconcile_counts(m.docs_daily, chain)
 
 
 def specialty_attribution_gap(spark, source_dir):
