@@ -63,15 +63,19 @@ def deduplicated(docs: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
     return timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["doc_id"]).drop("_event_time")
 
 
-def conformed_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
-    """De-duplicated streamed documents conformed through the static visit chain."""
-    return deduplicated(docs, delay).join(visits, "visit_id", "left").select(
+def _conform(docs: DataFrame, visits: DataFrame) -> DataFrame:
+    return docs.join(visits, "visit_id", "left").select(
         "doc_id", F.to_date("issued_at").alias("day"), "issued_at", "doc_type_id",
         L.document_state("facility_state").alias("state"), "prescriber_id", "facility_id",
         L.is_yes("signed_flag").alias("signed"), L.is_yes("cancelled_flag").alias("cancelled"), "qr_code",
     )
 
 
+def conformed_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
+    """De-duplicated streamed documents conformed through the static visit chain."""
+    return _conform(deduplicated(docs, delay), visits)
+
+
 def docs_daily_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
     """Running daily counts per state and type (a streaming aggregate in update mode)."""
     return facts.docs_daily(conformed_stream(docs, visits, delay))
@@ -101,17 +105,28 @@ def start_docs_daily(store: TableStore, docs: DataFrame, visits: DataFrame, chec
     return writer.start()
 
 
-def _upsert_issuance_batch(store: TableStore):
-    """Upsert a micro-batch into the id-range partitions it touches; other partitions stay in place."""
+def _upsert_issuance_batch(store: TableStore, visits: DataFrame):
+    """Conform a micro-batch and upsert it into the id-range partitions it touches.
+
+    Only the visits the batch names are joined: a semi-join with the batch's
+    visit ids, which adaptive execution turns into a broadcast of those ids, so
+    the visit table is scanned, never shuffled, per batch. Partitions the batch
+    does not touch stay in place.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = {r[0] for r in loads.with_id_bucket(batch).select(loads.ID_BUCKET).distinct().collect()}
+        wanted = visits.join(batch.select("visit_id").distinct(), "visit_id", "left_semi")
+        rows = _conform(batch, wanted).where(F.col("prescriber_id").isNotNull()).select(
+            "doc_id", "day", "issued_at", "prescriber_id", "state", "doc_type_id", "facility_id", "signed",
+            "cancelled", L.blank_to_null("qr_code").alias("qr_code"),
+        )
+        touched = {r[0] for r in loads.with_id_bucket(rows).select(loads.ID_BUCKET).distinct().collect()}
         if not touched:
             return
         table = loads.issuance_table(store)
         present = [k for k in table.manifest() if k in touched]
         old = table.read(parts=present, schema=loads.ISSUANCE_SCHEMA) if present else None
-        rows = batch if old is None else upsert(old, batch, ["doc_id"])
-        loads.publish_issuance(store, rows, keep=lambda k: k not in touched)
+        merged = rows if old is None else upsert(old, rows, ["doc_id"])
+        loads.publish_issuance(store, merged, keep=lambda k: k not in touched)
     return write
 
 
@@ -119,17 +134,13 @@ def start_issuance_upsert(store: TableStore, docs: DataFrame, visits: DataFrame,
                           available_now: bool = True) -> StreamingQuery:
     """Keep the issuance table current by upserting streamed documents by doc_id.
 
-    Each micro-batch rewrites only the doc_id-range partitions it touches, so the
-    cost of a batch follows its size, not the table's.
+    De-duplication runs in the stream's state store; conformance and the upsert
+    run per micro-batch, so each batch costs its own size, not the table's.
     """
-    rows = conformed_stream(docs, visits).where(F.col("prescriber_id").isNotNull()).select(
-        "doc_id", "day", "issued_at", "prescriber_id", "state", "doc_type_id", "facility_id", "signed",
-        "cancelled", L.blank_to_null("qr_code").alias("qr_code"),
-    )
     writer = (
-        rows.writeStream.outputMode("append")
+        deduplicated(docs).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_issuance_batch(store))
+        .foreachBatch(_upsert_issuance_batch(store, visits))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
