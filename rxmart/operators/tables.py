@@ -52,8 +52,12 @@ class TableStore:
         return [v for v in self._list_dirs(base) if v.startswith("v") and self._exists(f"{base}/{v}/{SUCCESS_MARKER}")]
 
     def latest_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        """The newest complete version (checked newest first, so old versions cost one listing)."""
+        base = self.table_dir(name)
+        for v in reversed([v for v in self._list_dirs(base) if v.startswith("v")]):
+            if self._exists(f"{base}/{v}/{SUCCESS_MARKER}"):
+                return f"{base}/{v}"
+        return None
 
     def read_latest(self, name: str) -> DataFrame | None:
         """The newest published rows of ``name`` (plain versions or a partitioned table)."""
@@ -105,12 +109,12 @@ class PartitionedTable:
 
     def manifest(self) -> dict[int, str]:
         """Partition value → folder, from the newest committed manifest (empty when none)."""
-        versions = [v for v in self.store._list_dirs(f"{self.base}/manifests")
-                    if self.store._exists(f"{self.base}/manifests/{v}/{SUCCESS_MARKER}")]
-        if not versions:
-            return {}
-        rows = self.spark.read.json(f"{self.base}/manifests/{versions[-1]}", schema="part long, path string")
-        return {r["part"]: r["path"] for r in rows.collect()}
+        folder = f"{self.base}/manifests"
+        for v in reversed(self.store._list_dirs(folder)):
+            if self.store._exists(f"{folder}/{v}/{SUCCESS_MARKER}"):
+                rows = self.spark.read.json(f"{folder}/{v}", schema="part long, path string")
+                return {r["part"]: r["path"] for r in rows.collect()}
+        return {}
 
     def read(self, parts: list[int] | None = None, schema=None) -> DataFrame | None:
         """Rows of the listed partitions (all by default), or None when the table has none."""

@@ -1,4 +1,7 @@
-"""Write small hand-made source tables to a scratch folder, with the declared schemas."""
+"""Write small hand-made source tables to a scratch folder, with the declared schemas.
+
+Every row the tests build with these helpers is made up for the tests (names, ids, flags, times).
+"""
 
 from __future__ import annotations
 

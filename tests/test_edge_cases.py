@@ -1,4 +1,7 @@
-"""Hand-built cases for the semantics that are easy to get wrong."""
+"""Hand-built cases for the semantics that are easy to get wrong.
+
+All rows are made up for the tests; names such as "Dr Test" or "Ana" are not real people.
+"""
 
 from __future__ import annotations
 
