@@ -18,7 +18,7 @@ from rxmart.config import warehouse_root
 from rxmart.functions import labels as L
 from rxmart.operators import enrich, facts, quality
 from rxmart.operators.tables import PartitionedTable, TableStore, append_new, merge_partials, upsert
-from rxmart.plans.mart import DIMENSION_TABLES, SNAPSHOT_TABLES, Mart
+from rxmart.plans.mart import CONFORMED_TABLE, DIMENSION_TABLES, SNAPSHOT_TABLES, Mart
 from rxmart.sources import readers
 
 BATCH_SIZE = 2_000_000   # ids per loader batch
@@ -180,7 +180,7 @@ def merge_partial_counts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZ
 
 def materialise_enriched(store: TableStore, m: Mart) -> None:
     """Write the conformed documents once and make the mart read them back."""
-    path = store.publish("conformed_documents", m.enriched)
+    path = store.publish(CONFORMED_TABLE, m.enriched)
     e = store.spark.read.parquet(path)
     m.set("enriched", e)
 

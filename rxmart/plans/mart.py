@@ -27,6 +27,7 @@ SNAPSHOT_TABLES = (
     "snap_specialty_workforce", "snap_drug_top", "snap_serial_pool",
 )
 MART_TABLES = DIMENSION_TABLES + FACT_TABLES + SNAPSHOT_TABLES
+CONFORMED_TABLE = "conformed_documents"  # conformed documents written once per build
 
 
 class Mart:
@@ -61,6 +62,10 @@ class Mart:
         it needs and the scan stays pruned. Once :meth:`set` has given a
         materialised copy (``enriched``), every variant is a projection of it.
         """
+        if "enriched" not in self._memo and self.stored is not None:
+            published = self.stored.read_latest(CONFORMED_TABLE)
+            if published is not None:
+                self._memo["enriched"] = published
         if "enriched" in self._memo:
             e = self._memo["enriched"]
             wanted = (*enrich.ENRICHED_COLUMNS, "issued_at", *keep)

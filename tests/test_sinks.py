@@ -138,6 +138,7 @@ def test_reports_on_the_published_mart_equal_reports_on_the_sources(spark, small
         lambda m: documents.documents_by_state(m, window),
         lambda m: documents.top_specialties(m, Slice()),
         lambda m: prescribers.inactivity_bands(m, Slice()),
+        lambda m: prescribers.issuers_by_state(m, window),
         lambda m: prescribers.specialty_workforce(m, window),
         lambda m: pool.pool_coverage(m, Slice()),
         lambda m: audit.rank_by_volume(m, Slice()),
