@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,8 +156,14 @@ def _run(spark: SparkSession, source_dir: str, name: str, start) -> DataFrame:
     root = f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
     store = TableStore(spark, root)
     docs = document_stream(spark, stream_path(spark, table_path(source_dir, "rx_document")))
-    query = start(store, docs, _static_visits(spark, source_dir), f"{root}/_checkpoint")
-    query.awaitTermination()
+    # The static side is joined by every micro-batch: keep it cached while the
+    # stream runs (recomputed from its sources if an executor holding it is lost).
+    visits = _static_visits(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        query = start(store, docs, visits, f"{root}/_checkpoint")
+        query.awaitTermination()
+    finally:
+        visits.unpersist()
     out = store.read_latest(name)
     if out is None:
         raise RuntimeError(f"stream {name} wrote nothing")
