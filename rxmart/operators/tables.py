@@ -26,7 +26,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # filesystem helpers (Hadoop FileSystem, so any shared store works) --------
+    # filesystem helpers: Hadoop's public FileSystem API through the session's
+    # JVM gateway, so the same code lists HDFS, object stores and local folders.
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
