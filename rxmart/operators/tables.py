@@ -117,9 +117,13 @@ class PartitionedTable:
                 return {r["part"]: r["path"] for r in rows.collect()}
         return {}
 
-    def read(self, parts: list[int] | None = None, schema=None) -> DataFrame | None:
-        """Rows of the listed partitions (all by default), or None when the table has none."""
-        entries = self.manifest()
+    def read(self, parts: list[int] | None = None, schema=None, entries: dict[int, str] | None = None
+             ) -> DataFrame | None:
+        """Rows of the listed partitions (all by default), or None when the table has none.
+
+        ``entries`` is a manifest already read, to save reading it again.
+        """
+        entries = self.manifest() if entries is None else entries
         paths = [p for k, p in sorted(entries.items()) if parts is None or k in parts]
         if not paths:
             return None
@@ -137,18 +141,21 @@ class PartitionedTable:
         out.write.mode("errorifexists").partitionBy(self.column).parquet(run_dir)
         return run_dir
 
-    def commit(self, run_dir: str, keep=None) -> None:
+    def commit(self, run_dir: str, keep=None, previous: dict[int, str] | None = None) -> None:
         """Publish a staged run with a new manifest.
 
         ``keep(part)`` says which partitions of the previous manifest stay as they
         are; every other previous partition is replaced by the run's partition of
         the same value, or dropped when the run has none. Without ``keep`` the run
-        replaces the whole table.
+        replaces the whole table. ``previous`` is the manifest the run started
+        from, when the caller has already read it.
         """
         prefix = f"{self.column}="
         written = {int(d[len(prefix):]): f"{run_dir}/{d}" for d in self.store._list_dirs(run_dir)
                    if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit()}
-        entries = {k: p for k, p in self.manifest().items() if keep(k)} if keep is not None else {}
+        if keep is not None and previous is None:
+            previous = self.manifest()
+        entries = {k: p for k, p in previous.items() if keep(k)} if keep is not None else {}
         entries.update(written)
         manifest = f"{self.base}/manifests/m{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame(sorted(entries.items()), "part long, path string") \

@@ -80,7 +80,8 @@ def read_issuance(store: TableStore) -> DataFrame | None:
     return issuance_table(store).read(schema=ISSUANCE_SCHEMA)
 
 
-def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, keep=None) -> DataFrame:
+def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, keep=None,
+                     previous: dict[int, str] | None = None) -> DataFrame:
     """Stage rows partitioned by doc_id range, check the issuance contract, then publish.
 
     The contract (no NULL key columns, no repeated doc_id) is checked on the
@@ -95,7 +96,7 @@ def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, kee
     if check:
         staged = store.spark.read.parquet(run_dir).drop(ID_BUCKET)
         quality.assert_contract(quality.check_issuance_contract(staged), "issuance")
-    table.commit(run_dir, keep=keep)
+    table.commit(run_dir, keep=keep, previous=previous)
     return read_issuance(store)
 
 
@@ -120,11 +121,11 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
     table = issuance_table(store)
     parts = table.manifest()
     # Partitions are id ranges, so the highest id sits in the highest partition.
-    top = table.read(parts=[max(parts)], schema=ISSUANCE_SCHEMA) if parts else None
+    top = table.read(parts=[max(parts)], schema=ISSUANCE_SCHEMA, entries=parts) if parts else None
     loaded_max = None if top is None else top.agg(F.max("doc_id")).first()[0]
     if loaded_max is None:
         return publish_issuance(store, m.issuance)
-    current = read_issuance(store)
+    current = table.read(schema=ISSUANCE_SCHEMA, entries=parts)
     source_min = m.src.document.agg(F.min("doc_id")).first()[0]
     if source_min is None:
         return current
@@ -136,9 +137,9 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
         keep=("qr_code",),
     ))
     touched = [k for k in parts if k >= first_part]
-    old = table.read(parts=touched, schema=ISSUANCE_SCHEMA) if touched else None
+    old = table.read(parts=touched, schema=ISSUANCE_SCHEMA, entries=parts) if touched else None
     rows = fresh if old is None else upsert(old.where(F.col("doc_id") < F.lit(point)), fresh, ["doc_id"])
-    return publish_issuance(store, rows, keep=lambda k: k < first_part)
+    return publish_issuance(store, rows, keep=lambda k: k < first_part, previous=parts)
 
 
 # document facts ------------------------------------------------------------------
