@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rxmart", description="Build and query the prescription mart.")
     parser.add_argument("--warehouse", help="shared folder for published tables")
     parser.add_argument("--rows", type=int, default=50, help="rows to print for 'run'")
+    parser.add_argument("--parallel", type=int, default=loads.PARALLEL_JOBS,
+                        help="independent table writes submitted at once by 'build'")
     commands = parser.add_subparsers(dest="command", required=True)
     for name in ("build", "incremental"):
         commands.add_parser(name).add_argument("source_dir", help="folder holding the source tables")
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.warehouse:
         spark.conf.set(WAREHOUSE_CONF, args.warehouse)
     if args.command == "build":
-        loads.build_mart(spark, args.source_dir).show(100, truncate=False)
+        loads.build_mart(spark, args.source_dir, parallel=args.parallel).show(100, truncate=False)
     elif args.command == "incremental":
         out = loads.load_issuance_incremental(loads.store_for(spark), Mart(spark, args.source_dir))
         print(f"issuance rows: {out.count()}")
