@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder: every table and streaming checkpoint lives
 under a shared root named by the cluster. The root is, in order of preference,
-the ``spark.rxmart.warehouse`` setting, or a ``rxmart`` folder inside the session's
-``spark.checkpoint.dir``.
+the ``spark.rxmart.warehouse`` setting, a ``rxmart`` folder inside the session's
+``spark.checkpoint.dir``, or a folder on the session's default filesystem.
 """
 
 from __future__ import annotations
@@ -35,15 +35,15 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; an error when none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the cluster.
+
+    Where none is configured, this is a folder of the application under ``/tmp`` on the
+    session's default filesystem, which all executors of a cluster share.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir "
-            f"or {WAREHOUSE_CONF} on the session"
-        )
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"/tmp/rxmart-{spark.sparkContext.applicationId}")
+        value = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     return value.rstrip("/")
 
 
