@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.llm import byte_pairs, embedding_links, main_text, mixing, personal_data, secrets, shingle_join, sketches, spans, toxicity
+from rxmart.llm import byte_pairs, embedding_links, main_text, mixing, personal_data, repeated_spans, secrets, shingle_join, sketches, spans, toxicity
 from rxmart.llm.frames import read_table
 
 
@@ -83,3 +83,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to at least 75 percent."""
     return shingle_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeated_spans.without_repeats(read_table(spark, data_dir, "documents"), with_bytes=False).drop("kept")

@@ -215,6 +215,17 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The documents without near-copies: of each group of similar texts the one with the smallest doc_id.
+
+    Rows without an id stay, and so do texts without words; exact repeats of a row count once.
+    """
+    groups = similar_groups(documents, words, percent)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    left = documents.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    return left.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(documents.columns)
+
+
 def _links_in_families(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the nodes of each family. ``members`` has node, doc_id, n_shingles and component."""
     members = cut_lineage(members)
@@ -222,11 +233,12 @@ def _links_in_families(documents: DataFrame, members: DataFrame, words: int, per
     pools = 1 + total // TASK_SHINGLES
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("parts"))
     # Small families share a task; a large one is split, and every part meets every other.
-    placed = members.join(sizes, "component").selectExpr(
-        "node", "doc_id AS id", "if(parts > 1, component, pmod(xxhash64(component), %d)) AS pool" % pools, "parts > 1 AS large",
-        "cast(pmod(xxhash64(node), parts) AS int) AS part",
-        "explode(transform(sequence(0, parts - 1), i -> struct(least(i, part) AS low, greatest(i, part) AS high))) AS pair"
-        .replace("part)", "cast(pmod(xxhash64(node), parts) AS int))"))
+    placed = (members.join(sizes, "component")
+              .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) AS int)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+              .selectExpr("node", "doc_id AS id", "part", "parts > 1 AS large",
+                          f"if(parts > 1, component, pmod(xxhash64(component), {pools})) AS pool",
+                          "least(part, other) AS low", "greatest(part, other) AS high"))
     texts = documents.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -241,5 +253,5 @@ def _links_in_families(documents: DataFrame, members: DataFrame, words: int, per
         links = similar_links(sets, own["part"].to_numpy(), percent) if len(sets) > 1 else []
         return pd.DataFrame([(names[i], names[j]) for i, j in links], columns=["a", "b"]).astype("int64")
 
-    return (texts.select("large", "pool", "pair.low", "pair.high", "node", "part", "text")
+    return (texts.select("large", "pool", "low", "high", "node", "part", "text")
             .groupBy("large", "pool", "low", "high").applyInPandas(compare, "a long, b long"))
