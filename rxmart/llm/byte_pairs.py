@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.json"
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NO_MERGE = np.iinfo(np.int64).max
-CACHED_PIECES = 250_000
+CACHED_PIECES = 500_000
 CHARACTERS = 2_000_000
 CELLS = 1 << 19  # of the trees that are built at once
 
@@ -40,6 +41,14 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class Piece(NamedTuple):
+    """An encoded piece of text: its ids, the ids as decimal text, and the bytes that they decode to."""
+
+    ids: tuple[int, ...]
+    listed: str
+    decoded: bytes
+
+
 class BytePairCodec:
     """Encoder and decoder for one vocabulary file."""
 
@@ -61,7 +70,7 @@ class BytePairCodec:
         self.pair_keys = keys[order]
         self.pair_ranks = order.astype(np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, Piece] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, NO_MERGE where there is none; ids below 0 never merge."""
@@ -80,9 +89,12 @@ class BytePairCodec:
                 rows += 1
             group = raw[at:at + rows]
             for (_, piece), ids in zip(group, self._merge([b for b, _ in group], width)):
-                self.pieces[piece] = ids
+                self._keep(piece, ids)
             at += rows
 
+    def _keep(self, piece: str, ids: tuple[int, ...]) -> None:
+        self.pieces[piece] = Piece(ids, ",".join(map(str, ids)), b"".join(map(self.token_bytes.__getitem__, ids)))
+
     def _merge(self, rows: list[bytes], width: int) -> Iterator[tuple[int, ...]]:
         count = len(rows)
         sizes = np.array([len(r) for r in rows])
@@ -130,10 +142,14 @@ class BytePairCodec:
             tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Token ids of each text; null counts as empty.
+        """Token ids of each text; null counts as empty. A special token's string becomes that token."""
+        for pieces in self.encoded_pieces(texts):
+            yield [i for piece in pieces for i in piece.ids]
+
+    def encoded_pieces(self, texts: Iterable[str | None]) -> Iterator[list[Piece]]:
+        """The encoded pieces of each text.
 
-        A special token's string in a text becomes that token. Texts are taken CHARACTERS at a
-        time, so that their new pieces are encoded together.
+        Texts are taken CHARACTERS at a time, so that their new pieces are encoded together.
         """
         waiting, size = [], 0
         for text in texts:
@@ -150,13 +166,14 @@ class BytePairCodec:
         return list(chain.from_iterable(
             [part] if part in self.special else PIECE.findall(part) for part in self.split_special.split(text)))
 
-    def _encode_cut(self, texts: list[list[str]]) -> Iterator[list[int]]:
+    def _encode_cut(self, texts: list[list[str]]) -> Iterator[list[Piece]]:
         if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
-        self.pieces.update((s, (i,)) for s, i in self.special.items())
+        for special, i in self.special.items():
+            self._keep(special, (i,))
         self.encode_pieces(list(set(chain.from_iterable(texts)).difference(self.pieces)))
         for pieces in texts:
-            yield list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
+            yield list(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are not valid UTF-8 become replacement characters."""
@@ -205,12 +222,13 @@ def round_trip(text: Column, path: str) -> Column:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = codec(path)
-        written = {i: str(i) for i in bpe.token_bytes}
         for batch in batches:
             rows = []
-            for ids in bpe.encode(batch):
-                rows.append((len(ids), hashlib.sha256(",".join(map(written.__getitem__, ids)).encode()).hexdigest(),
-                             hashlib.sha256(bpe.decode(ids).encode("utf-8")).hexdigest()))
+            for pieces in bpe.encoded_pieces(batch):
+                ids, listed, decoded = zip(*pieces) if pieces else ((), (), ())
+                text = b"".join(decoded).decode("utf-8", "replace")
+                rows.append((sum(map(len, ids)), hashlib.sha256(",".join(listed).encode()).hexdigest(),
+                             hashlib.sha256(text.encode("utf-8")).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(text)
