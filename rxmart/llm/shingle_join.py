@@ -2,7 +2,8 @@
 
 Texts with equal shingle sets are one node. Two sets that are similar enough must share
 several of the first shingles of any common order, so only texts that share enough of these go
-on, and texts connected by such shingles form a family. Families go to tasks as a whole, large
+on. The order puts shingles that many texts have last, which keeps common passages from
+connecting texts that are not alike. Texts connected by such shingles form a family. Families go to tasks as a whole, large
 ones block against block. Inside, shingles are hashed into groups and a set becomes the point
 of its group counts; an R-tree over the points bounds the overlap of two boxes by the sum of
 the smaller coordinates, and only pairs that the bound lets through are compared shingle by
@@ -28,9 +29,12 @@ from rxmart.llm.hashing import mixed, shingles
 
 WORDS = 5
 PERCENT = 75
-GROUPS = 64  # coordinates of a point
+GROUPS = 256  # coordinates of a point
 LEAF = 16
-TASK_SHINGLES = 400_000  # compared with each other in one task
+PASSES = 3  # of leaving out texts that share too little
+TASK_SHINGLES = 2_000_000  # compared with each other in one task
+SAMPLE = 20_000  # texts that show which shingles are common; this only changes their order
+COMMON, MOST_COMMON = 3, 200_000  # times in the sample, and how many are put last at most
 
 
 def first_count(size: int, percent: int) -> int:
@@ -63,8 +67,20 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long")
 
 
-def first_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (token, node) of each text's first shingles in hash order; copies within a batch count once."""
+def common_shingles(documents: DataFrame, words: int, count: int) -> np.ndarray:
+    """Sorted hashes of shingles that several of about SAMPLE different texts have."""
+    one_in = max(1, count // SAMPLE)
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    found = (first_shingles(sample, words, 0, np.zeros(0, np.uint64)).distinct().groupBy("token").count()
+             .where(F.col("count") >= COMMON).orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toPandas())
+    return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
+
+
+def first_shingles(documents: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Rows (token, node) of each text's first shingles: by hash, the common ones last.
+
+    Copies within a batch count once. A percentage of 0 lists all shingles.
+    """
 
     def list_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +88,11 @@ def first_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
             for text in batch.column("text"):
                 tokens = shingles(text.as_py(), words)
                 if len(tokens):
-                    first[set_id(tokens)] = tokens[:first_count(len(tokens), percent)]
+                    node = set_id(tokens)
+                    if len(common):
+                        last = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+                        tokens = np.concatenate((tokens[~last], tokens[last]))
+                    first[node] = tokens[:first_count(len(tokens), percent)]
             if first:
                 nodes = np.repeat(np.fromiter(first, np.int64, len(first)), [len(t) for t in first.values()])
                 yield pa.RecordBatch.from_arrays(
@@ -123,12 +143,12 @@ class Box:
 
 
 def build_tree(points: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> Box:
-    """Split the rows in halves along the widest coordinate until LEAF are left."""
+    """Split the rows in halves until LEAF are left: by size while sizes differ much, then along the widest coordinate."""
     own = points[rows]
     box = Box(own.max(axis=0), int(sizes[rows].min()), int(sizes[rows].max()), rows)
     if len(rows) > LEAF:
-        widest = int(np.ptp(own, axis=0).argmax())
-        order = rows[np.argsort(own[:, widest], kind="stable")]
+        values = sizes[rows] if box.largest > 1.3 * box.smallest else own[:, int(np.ptp(own, axis=0).argmax())]
+        order = rows[np.argsort(values, kind="stable")]
         box.halves = build_tree(points, sizes, order[:len(order) // 2]), build_tree(points, sizes, order[len(order) // 2:])
     return box
 
@@ -139,7 +159,7 @@ def similar_links(sets: list[np.ndarray], part: np.ndarray, percent: int = PERCE
     Pairs that earlier links already connect are not compared again.
     """
     sizes = np.array([len(s) for s in sets])
-    points = np.stack([np.bincount((s >> np.uint64(8)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets])
+    points = np.stack([np.bincount((s >> np.uint64(8)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets]).astype(np.int32)
     root = list(range(len(sets)))
     links = []
 
@@ -198,12 +218,15 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     sets = cut_lineage(shingle_sets(documents, words))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    shared = cut_lineage(shared_by_several(first_shingles(documents, words, percent)))
-    enough = (shared.groupBy("node").agg(F.count("*").alias("shared")).join(nodes, "node")
-              .where(f"shared >= {least_shared('n_shingles', percent)}"))
-    survivors = cut_lineage(enough.select("node", "doc_id", "n_shingles"))
-    again = shared_by_several(shared.select("token", "node").join(survivors.select("node"), "node", "left_semi"))
-    families = connected_components(again.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    common = common_shingles(documents, words, sets.count())
+    shared = cut_lineage(shared_by_several(first_shingles(documents, words, percent, common)))
+    survivors = nodes
+    for _ in range(PASSES):  # who shares enough with whoever is left
+        enough = (shared.groupBy("node").agg(F.count("*").alias("shared")).join(survivors, "node")
+                  .where(f"shared >= {least_shared('n_shingles', percent)}"))
+        survivors = cut_lineage(enough.select("node", "doc_id", "n_shingles"))
+        shared = cut_lineage(shared_by_several(shared.select("token", "node").join(survivors.select("node"), "node", "left_semi")))
+    families = connected_components(shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
     links = _links_in_families(documents, survivors.join(families, "node"), words, percent)
     found = connected_components(links)
     named = found.join(nodes, "node")
