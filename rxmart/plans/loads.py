@@ -111,8 +111,8 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
     """Keep the issuance table current.
 
     Empty target: load every document. Otherwise re-read documents from the
-    look-back point, replace target rows with the same doc_id, insert new ones and
-    keep older rows unchanged. Only the id-range partitions at or after the
+    look-back point with the visits they name, replace target rows with the same
+    doc_id, insert new ones and keep all other rows. Only the id-range partitions at or after the
     look-back point are rewritten; earlier partitions stay in place and the new
     manifest points at them, so a nightly run costs the look-back window, not the
     table. Only two scalars (the target's highest id and the source's lowest)
@@ -132,13 +132,12 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
     point = lookback_point(loaded_max, source_min, batch_size, lookback)
     first_part = point // BATCH_SIZE
     s = m.src
-    fresh = facts.issuance(enrich.enrich_documents(
-        s.document.where(F.col("doc_id") >= F.lit(point)), s.visit, s.affiliation, s.facility, None,
-        keep=("qr_code",),
-    ))
+    again = s.document.where(F.col("doc_id") >= F.lit(point))
+    visits = s.visit.join(again.select("visit_id").distinct(), "visit_id", "left_semi")
+    fresh = facts.issuance(enrich.enrich_documents(again, visits, s.affiliation, s.facility, None, keep=("qr_code",)))
     touched = [k for k in parts if k >= first_part]
     old = table.read(parts=touched, schema=ISSUANCE_SCHEMA, entries=parts) if touched else None
-    rows = fresh if old is None else upsert(old.where(F.col("doc_id") < F.lit(point)), fresh, ["doc_id"])
+    rows = fresh if old is None else upsert(old, fresh, ["doc_id"])
     return publish_issuance(store, rows, keep=lambda k: k < first_part, previous=parts)
 
 

@@ -1,33 +1,30 @@
-"""Structured Streaming jobs over the document table read as a stream of files.
-
-Both jobs de-duplicate documents by ``doc_id`` in Spark's state store, with a
-watermark on ``issued_at`` so that the key state of old documents is eventually
-dropped; the delay is far longer than the lateness of real extracts (up to four
-months), so a late document still updates its own past day. Each micro-batch is
-joined with the static conformed visits and written with an idempotent upsert,
-so a replayed batch after a restart leaves the table unchanged, and the
-checkpoint records progress so a restart neither loses nor repeats documents.
+"""Streaming jobs over the document table read as a stream of files.
+
+Both jobs upsert each micro-batch by ``doc_id`` into a table kept in id ranges, so a document
+counts once however often and however late it arrives, and a later signature replaces the
+earlier row. The daily counts are kept per id range too: a batch counts the ranges it touched
+anew and sums all ranges up. Every step replaces whole ranges, so a batch replayed after a
+restart leaves the tables as they were, and no state grows inside the stream.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmart.config import warehouse_root
 from rxmart.functions import labels as L
-from rxmart.operators import facts
 from rxmart.operators.enrich import conformed_visits
-from rxmart.operators.tables import TableStore, upsert
+from rxmart.operators.tables import PartitionedTable, TableStore, upsert
 from rxmart.plans import loads
 from rxmart.sources.readers import Sources, table_path
 from rxmart.sources.schemas import SOURCE_SCHEMAS
 
-LATE_DATA_DELAY = "400 days"
+COUNTED_SCHEMA = "doc_id bigint, day date, state string, doc_type_id int, signed boolean, cancelled boolean"
+COUNTS_SCHEMA = "day date, state string, doc_type_id int, docs bigint, signed bigint, cancelled bigint"
 DOCS_DAILY_KEYS = ["day", "state", "doc_type_id"]
 
 
@@ -54,16 +51,6 @@ def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def deduplicated(docs: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
-    """Each doc_id once, however late its copy arrives within the watermark delay.
-
-    The watermark needs a time-zone-aware event time; ``issued_at`` (local time,
-    no zone) is read as session-time-zone time for that purpose only.
-    """
-    timed = docs.withColumn("_event_time", F.col("issued_at").cast("timestamp"))
-    return timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["doc_id"]).drop("_event_time")
-
-
 def _conform(docs: DataFrame, visits: DataFrame) -> DataFrame:
     return docs.join(visits, "visit_id", "left").select(
         "doc_id", F.to_date("issued_at").alias("day"), "issued_at", "doc_type_id",
@@ -72,79 +59,76 @@ def _conform(docs: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def conformed_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
-    """De-duplicated streamed documents conformed through the static visit chain."""
-    return _conform(deduplicated(docs, delay), visits)
+def latest_rows(batch: DataFrame) -> DataFrame:
+    """One row per document of a batch: a signed or cancelled row before one that is not yet."""
+    others = [c for c in batch.columns if c != "doc_id"]
+    best = F.max(F.struct(L.is_yes("signed_flag").alias("_signed"), L.is_yes("cancelled_flag").alias("_cancelled"), *others))
+    return batch.groupBy("doc_id").agg(best.alias("_row")).select("doc_id", *[f"_row.{c}" for c in others]).select(*batch.columns)
 
 
-def docs_daily_stream(docs: DataFrame, visits: DataFrame, delay: str = LATE_DATA_DELAY) -> DataFrame:
-    """Running daily counts per state and type (a streaming aggregate in update mode)."""
-    return facts.docs_daily(conformed_stream(docs, visits, delay))
+def conformed_batch(batch: DataFrame, visits: DataFrame) -> DataFrame:
+    """A batch's documents, conformed with the visits that they name."""
+    rows = latest_rows(batch)
+    return _conform(rows, visits.join(rows.select("visit_id").distinct(), "visit_id", "left_semi"))
 
 
-def _upsert_into(store: TableStore, name: str, keys: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_latest(name)
-        rows = batch if current is None else upsert(current, batch, keys)
-        store.publish(name, rows)
-    return write
+def _touched(rows: DataFrame) -> set[int]:
+    return {r[0] for r in loads.with_id_bucket(rows).select(loads.ID_BUCKET).distinct().collect()}
 
 
-def start_docs_daily(store: TableStore, docs: DataFrame, visits: DataFrame, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Keep ``docs_daily`` current: each batch upserts the groups whose counts changed.
+def _merged(table: PartitionedTable, rows: DataFrame, touched: set[int], schema: str) -> DataFrame:
+    """The rows of the touched id ranges after the upsert."""
+    old = table.read(parts=[k for k in table.manifest() if k in touched], schema=schema)
+    return rows if old is None else upsert(old, rows, ["doc_id"])
 
-    Update mode emits the full new count of every changed group, so upserting it
-    is idempotent: a batch replayed after a failure writes the same values again.
-    """
-    writer = (
-        docs_daily_stream(docs, visits).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_into(store, "docs_daily", DOCS_DAILY_KEYS))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+def _upsert_daily_batch(store: TableStore, visits: DataFrame):
+    documents = PartitionedTable(store, "stream_documents", loads.ID_BUCKET)
+    counts = PartitionedTable(store, "docs_daily_by_range", loads.ID_BUCKET)
 
-def _upsert_issuance_batch(store: TableStore, visits: DataFrame):
-    """Conform a micro-batch and upsert it into the id-range partitions it touches.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = _touched(batch)
+        if not touched:
+            return
+        rows = conformed_batch(batch, visits).select("doc_id", "day", "state", "doc_type_id", "signed", "cancelled")
+        documents.write(loads.with_id_bucket(_merged(documents, rows, touched, COUNTED_SCHEMA)), keep=lambda k: k not in touched)
+        now = loads.with_id_bucket(documents.read(parts=sorted(touched), schema=COUNTED_SCHEMA))
+        counted = now.groupBy(loads.ID_BUCKET, *DOCS_DAILY_KEYS).agg(
+            F.count("*").alias("docs"), F.count_if("signed").alias("signed"), F.count_if("cancelled").alias("cancelled"))
+        counts.write(counted, keep=lambda k: k not in touched)
+        totals = counts.read(schema=COUNTS_SCHEMA).groupBy(*DOCS_DAILY_KEYS).agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("docs", "signed", "cancelled")])
+        store.publish("docs_daily", totals)
+    return write
 
-    Only the visits the batch names are joined: a semi-join with the batch's
-    visit ids, which adaptive execution turns into a broadcast of those ids, so
-    the visit table is scanned, never shuffled, per batch. Partitions the batch
-    does not touch stay in place.
-    """
+
+def _upsert_issuance_batch(store: TableStore, visits: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        wanted = visits.join(batch.select("visit_id").distinct(), "visit_id", "left_semi")
-        rows = _conform(batch, wanted).where(F.col("prescriber_id").isNotNull()).select(
+        rows = conformed_batch(batch, visits).where(F.col("prescriber_id").isNotNull()).select(
             "doc_id", "day", "issued_at", "prescriber_id", "state", "doc_type_id", "facility_id", "signed",
             "cancelled", L.blank_to_null("qr_code").alias("qr_code"),
         )
-        touched = {r[0] for r in loads.with_id_bucket(rows).select(loads.ID_BUCKET).distinct().collect()}
-        if not touched:
-            return
-        table = loads.issuance_table(store)
-        present = [k for k in table.manifest() if k in touched]
-        old = table.read(parts=present, schema=loads.ISSUANCE_SCHEMA) if present else None
-        merged = rows if old is None else upsert(old, rows, ["doc_id"])
-        loads.publish_issuance(store, merged, keep=lambda k: k not in touched)
+        if touched := _touched(rows):
+            merged = _merged(loads.issuance_table(store), rows, touched, loads.ISSUANCE_SCHEMA)
+            loads.publish_issuance(store, merged, keep=lambda k: k not in touched)
     return write
 
 
+def _start(docs: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_docs_daily(store: TableStore, docs: DataFrame, visits: DataFrame, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep ``docs_daily`` current: a late or changed document corrects its own past day."""
+    return _start(docs, _upsert_daily_batch(store, visits), checkpoint, available_now)
+
+
 def start_issuance_upsert(store: TableStore, docs: DataFrame, visits: DataFrame, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the issuance table current by upserting streamed documents by doc_id.
-
-    De-duplication runs in the stream's state store; conformance and the upsert
-    run per micro-batch, so each batch costs its own size, not the table's.
-    """
-    writer = (
-        deduplicated(docs).writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_issuance_batch(store, visits))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Keep the issuance table current by upserting streamed documents by doc_id."""
+    return _start(docs, _upsert_issuance_batch(store, visits), checkpoint, available_now)
 
 
 def _static_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,14 +140,9 @@ def _run(spark: SparkSession, source_dir: str, name: str, start) -> DataFrame:
     root = f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
     store = TableStore(spark, root)
     docs = document_stream(spark, stream_path(spark, table_path(source_dir, "rx_document")))
-    # The static side is joined by every micro-batch: keep it cached while the
-    # stream runs (recomputed from its sources if an executor holding it is lost).
-    visits = _static_visits(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        query = start(store, docs, visits, f"{root}/_checkpoint")
-        query.awaitTermination()
-    finally:
-        visits.unpersist()
+    # Every micro-batch reads the conformed visits: write them once to the shared folder.
+    visits = store.replace_table("conformed_visits", _static_visits(spark, source_dir))
+    start(store, docs, visits, f"{root}/_checkpoint").awaitTermination()
     out = store.read_latest(name)
     if out is None:
         raise RuntimeError(f"stream {name} wrote nothing")
