@@ -41,6 +41,25 @@ def with_position(df: DataFrame, order: list, by: list[str] | None = None, name:
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def number_rows(df: DataFrame, value: str, key: str, name: str = "position", ranges: int = 64) -> DataFrame:
+    """Number all rows from 1 by falling ``value``, then rising ``key`` (a unique integer).
+
+    Rows are counted per value and range of keys; a running total over these few counts gives
+    each group its first number, and rows are numbered inside their group. So neither the
+    whole table nor all rows of one value meet in one task.
+    """
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    bounds = df.agg(F.percentile_approx(key, shares)).first()[0] or []
+    steps = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast("array<bigint>")
+    placed = df.withColumn("_range", F.size(F.filter(steps, lambda b: b <= F.col(key))))
+    before = Window.orderBy(F.desc(value), "_range").rowsBetween(Window.unboundedPreceding, -1)
+    groups = placed.groupBy(value, "_range").count().select(
+        value, "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(value, "_range").orderBy(key))
+    return (placed.withColumn("_inside", inside).join(groups, [value, "_range"])
+            .withColumn(name, (F.col("_before") + F.col("_inside")).cast("int")).select(name, *df.columns))
+
+
 def fold_small_shares(df: DataFrame, label: str, value: str, order: list, min_pct: float = 2.0) -> DataFrame:
     """Fold rows whose exact share is below ``min_pct`` percent into one final ``Others`` row.
 

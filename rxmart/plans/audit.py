@@ -30,16 +30,25 @@ def _rank(rows: DataFrame, order: list, k: int, columns: list[str]) -> DataFrame
     return measures.with_position(top, order).select("position", *columns).orderBy("position")
 
 
-def rank_by_volume(m, f: Slice, k=20) -> DataFrame:
-    """Prescribers by documents issued in the slice, signed or not. Filters P S T."""
+def _volumes(m, f: Slice) -> DataFrame:
+    """Documents issued in the slice per licensed prescriber."""
     if f.all_time:
         base = apply_slice(m.snap_prescriber_type, f, period=False)
     else:
         base = apply_slice(m.prescriber_type_daily, f)
     per = base.groupBy("prescriber_id").agg(F.sum("docs").cast("bigint").alias("docs"))
-    order = [F.desc("docs"), F.asc("prescriber_id")]
-    cols = ["prescriber_id", "licence_no", "licence_state", "name", "docs"]
-    return _rank(_describe(m, per), order, clamp_k(k), cols)
+    return _describe(m, per).select("prescriber_id", "licence_no", "licence_state", "name", "docs")
+
+
+def rank_by_volume(m, f: Slice, k=20) -> DataFrame:
+    """Prescribers by documents issued in the slice, signed or not. Filters P S T."""
+    rows = _volumes(m, f)
+    return _rank(rows, [F.desc("docs"), F.asc("prescriber_id")], clamp_k(k), rows.columns)
+
+
+def number_by_volume(m, f: Slice) -> DataFrame:
+    """Every licensed prescriber with documents in the slice, numbered by their count. Filters P S T."""
+    return measures.number_rows(_volumes(m, f), "docs", "prescriber_id").orderBy("position")
 
 
 def rank_by_patients(m, f: Slice, k=20) -> DataFrame:

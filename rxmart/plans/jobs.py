@@ -327,7 +327,7 @@ def rank_institutions_all_time(spark, source_dir):
 
 def number_positions(spark, source_dir):
     """Rank every licensed prescriber by all-time documents and number the rows from 1."""
-    return audit.rank_by_volume(_mart(spark, source_dir), ALL_TIME, k=500)
+    return audit.number_by_volume(_mart(spark, source_dir), ALL_TIME)
 
 
 def prescriber_type_mix(spark, source_dir):

@@ -264,12 +264,12 @@ DESCRIBE_JOIN = """
 JOIN rx_prescriber p ON p.prescriber_id = x.prescriber_id LEFT JOIN rx_person n ON n.person_id = p.person_id"""
 
 
-def ranked_sql(base: str, order: str, k: int, columns: str) -> str:
-    """Top ``k`` rows of a described per-prescriber relation ``x``, numbered in ``order``."""
+def ranked_sql(base: str, order: str, k: int | None, columns: str) -> str:
+    """Top ``k`` rows, or all, of a described per-prescriber relation ``x``, numbered in ``order``."""
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {columns}
 FROM {base} x {DESCRIBE_JOIN}
-ORDER BY {order} LIMIT {k}"""
+ORDER BY {order}{f" LIMIT {k}" if k else ""}"""
 
 
 VOLUME_CTE = ENRICHED_CTE + """,
@@ -280,7 +280,7 @@ RANK_BY_VOLUME_SQL = "WITH " + VOLUME_CTE + ranked_sql(
     "x.prescriber_id, p.licence_no, p.state AS licence_state, n.name, x.docs")
 
 NUMBER_POSITIONS_SQL = "WITH " + VOLUME_CTE + ranked_sql(
-    "vol", "x.docs DESC, x.prescriber_id", 500,
+    "vol", "x.docs DESC, x.prescriber_id", None,
     "x.prescriber_id, p.licence_no, p.state AS licence_state, n.name, x.docs")
 
 RANK_BY_PATIENTS_SQL = "WITH " + ENRICHED_CTE + """,

@@ -7,6 +7,8 @@ are never overwritten by a later seed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,17 @@ ALIAS_COLUMNS = ("drug", "ingredient")
 CATEGORY_COLUMNS = ("ingredient", "category")
 
 
+def named_columns(rows: DataFrame, columns: Iterable[str], path: str) -> DataFrame:
+    """The given columns of a file in any order of its header; an error when the header lacks one."""
+    found = {c.strip().strip("\ufeff"): c for c in rows.columns}
+    if missing := [c for c in columns if c not in found]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.select(*[F.col(f"`{found[c]}`").alias(c) for c in columns])
+
+
 def read_seed_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """A UTF-8 CSV seed with a header naming ``columns``; everything is text."""
-    schema = ", ".join(f"{c} string" for c in columns)
-    return spark.read.csv(path, header=True, schema=schema, encoding="UTF-8", quote='"', escape='"')
+    """The named ``columns`` of a UTF-8 CSV seed, found by its header; everything is text."""
+    return named_columns(spark.read.csv(path, header=True, encoding="UTF-8", quote='"', escape='"'), columns, path)
 
 
 def load_lookup(existing: DataFrame | None, seed: DataFrame, key: str) -> DataFrame:

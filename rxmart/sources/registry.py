@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Header names of the registry file, in file order, with the mart column each one fills.
+from rxmart.sources.lookups import named_columns
+
+# Header names of the registry file with the mart column each one fills.
 REGISTRY_FIELDS = (
     ("TIPO_PRODUTO", "product_type"),
     ("NOME_PRODUTO", "product_name"),
@@ -46,11 +48,9 @@ def parse_registry_date(c: Column) -> Column:
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw registry file, every column as text."""
-    schema = ", ".join(f"`{name}` string" for name, _ in REGISTRY_FIELDS)
-    return spark.read.csv(
-        path, header=True, schema=schema, sep=";", encoding="ISO-8859-1", quote='"', escape='"', multiLine=True,
-    )
+    """The registry's columns, found by the file's header, every column as text."""
+    rows = spark.read.csv(path, header=True, sep=";", encoding="ISO-8859-1", quote='"', escape='"', multiLine=True)
+    return named_columns(rows, [name for name, _ in REGISTRY_FIELDS], path)
 
 
 def conform_registry(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxmart.sources import registry
@@ -37,3 +38,14 @@ def test_lookup_keeps_existing_values(spark):
     seed = spark.createDataFrame([("A", "changed"), ("B", "cat2"), ("B", "cat0")], "ingredient string, category string")
     out = sorted(map(tuple, load_lookup(existing, seed, "ingredient").collect()))
     assert out == [("A", "cat1"), ("B", "cat0")]
+
+
+def test_columns_are_found_by_their_header(spark, tmp_path):
+    names = [name for name, _ in registry.REGISTRY_FIELDS]
+    file = tmp_path / "registry.csv"
+    file.write_text(";".join(reversed(names)) + "\n" + ";".join(f"x{n}" for n in reversed(names)) + "\n", encoding="latin-1")
+    row = registry.read_registry_csv(spark, str(file)).first()
+    assert row.asDict() == {n: f"x{n}" for n in names}
+    file.write_text(";".join(names[1:]) + "\n", encoding="latin-1")
+    with pytest.raises(ValueError, match=names[0]):
+        registry.read_registry_csv(spark, str(file))
