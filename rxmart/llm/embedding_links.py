@@ -20,9 +20,10 @@ from rxmart.llm.components import connected_components, local_components
 from rxmart.llm.frames import cut_lineage
 
 SAMPLE = 20_000  # vectors that the centres are fitted on
-CELL = 256  # distinct vectors per cell aimed at
+CELL = 4096  # distinct vectors per cell aimed at; smaller cells have more visitors than residents
 MOST_CELLS = 1024
-BLOCK = 2048  # vectors compared with as many others in one task
+BLOCK = 2048  # rows of one matrix product
+RESIDENTS, TOLD = 8192, 16384  # vectors of a cell that one task compares with each other at most, about
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -51,9 +52,10 @@ def cell_visits(rows: DataFrame, centres: np.ndarray, similarity: float) -> Data
     gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, 4 * BLOCK // len(centres))
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK]
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at:at + step]
                 near = unit(part["embedding"]) @ centres.T
                 home = near.argmax(axis=1)
                 row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= reach * gaps[home])
@@ -61,13 +63,14 @@ def cell_visits(rows: DataFrame, centres: np.ndarray, similarity: float) -> Data
                 out["cell"], out["home"] = cell, cell == home[row]
                 yield out
 
-    return rows.mapInPandas(visit, "vec_id long, copies long, embedding array<double>, cell int, home boolean")
+    kind = rows.schema["embedding"].dataType.simpleString()
+    return rows.mapInPandas(visit, f"vec_id long, copies long, embedding {kind}, cell int, home boolean")
 
 
-def compare(group: pd.DataFrame, block: int, other: int, similarity: float) -> pd.DataFrame:
-    """Links of the residents of ``block`` with all rows of ``other``: weighted counts, and edges that join them up."""
-    ask = group[(group["part"] == block) & group["home"]].reset_index(drop=True)
-    told = group[group["part"] == other].reset_index(drop=True)
+def compare(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links of the rows that ask with the others: weighted counts, and edges that join them up."""
+    ask = group[group["asks"]].reset_index(drop=True)
+    told = group[~group["asks"]].reset_index(drop=True)
     empty = pd.DataFrame({"vec_id": [], "partner": [], "links": []}).astype("int64")
     if ask.empty or told.empty:
         return empty
@@ -76,8 +79,13 @@ def compare(group: pd.DataFrame, block: int, other: int, similarity: float) -> p
     nodes, place = np.unique(np.concatenate((ask_ids, told_ids)), return_inverse=True)
     links = np.zeros(len(ask), np.int64)
     root = np.arange(len(nodes))
+    quick_a, quick_b = a.astype(np.float32), b.astype(np.float32).T.copy()
+    slack = 1e-6 * a.shape[1]  # more than single precision can be off by
     for at in range(0, len(ask), 512):
-        row, column = np.nonzero(a[at:at + 512] @ b.T >= similarity)
+        row, column = np.nonzero(quick_a[at:at + 512] @ quick_b >= similarity - slack)
+        close = np.concatenate([np.einsum("ij,ij->i", a[row[i:i + BLOCK] + at], b[column[i:i + BLOCK]]) >= similarity
+                                for i in range(0, len(row), BLOCK)] or [np.zeros(0, bool)])
+        row, column = row[close], column[close]
         apart = ask_ids[row + at] != told_ids[column]
         row, column = row[apart] + at, column[apart]
         np.add.at(links, row, told["copies"].to_numpy()[column])
@@ -96,8 +104,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     non-finite parts have no links. Vectors of another length than most are compared among
     themselves only.
     """
-    parts = F.transform("embedding", lambda x: x.cast("double"))
-    rows = vectors.select("vec_id", parts.alias("embedding"))
+    rows = vectors.select("vec_id", "embedding")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     distinct = cut_lineage(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding")
@@ -126,17 +133,18 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
 
 
 def _links(visits: DataFrame, similarity: float) -> DataFrame:
-    """Compare each cell's residents with all its rows, BLOCK against BLOCK."""
-    visits = cut_lineage(visits)
-    sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    split = visits.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    # A row takes part in the comparisons of its own block with every other, as asker and as told.
-    pairs = F.explode(F.expr("""array_distinct(concat(
-        transform(sequence(0, parts - 1), i -> struct(part AS block, i AS other)),
-        transform(sequence(0, parts - 1), i -> struct(i AS block, part AS other))))"""))
-    dealt = split.withColumn("pair", pairs).select("cell", "pair.block", "pair.other", "part", "home", "vec_id", "copies", "embedding")
-
-    def links(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return compare(group, int(key[1]), int(key[2]), similarity)
-
-    return dealt.groupBy("cell", "block", "other").applyInPandas(links, "vec_id long, partner long, links long")
+    """Compare each cell's residents with all its rows, both dealt out in blocks."""
+    sizes = visits.groupBy("cell").agg(F.ceil(F.count_if("home") / RESIDENTS).cast("int").alias("askers"),
+                                       F.ceil(F.count("*") / TOLD).cast("int").alias("blocks"))
+    split = (visits.join(sizes, "cell").where("askers > 0")
+             .withColumn("asker", F.expr("cast(pmod(xxhash64(vec_id), askers) AS int)"))
+             .withColumn("block", F.expr("cast(pmod(xxhash64(vec_id, 1), blocks) AS int)")))
+    # Every block of residents asks every block of the cell.
+    asking = split.where("home").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("asks", F.lit(True))
+    told = split.withColumn("asker", F.explode(F.expr("sequence(0, askers - 1)"))).withColumn("asks", F.lit(False))
+    dealt = asking.unionByName(told).select("cell", "asker", "block", "asks", "vec_id", "copies", "embedding")
+
+    def links(group: pd.DataFrame) -> pd.DataFrame:
+        return compare(group, similarity)
+
+    return dealt.groupBy("cell", "asker", "block").applyInPandas(links, "vec_id long, partner long, links long")
