@@ -42,8 +42,9 @@ def ngram_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(ends, sizes) - np.arange(len(data))  # bytes from here to the word's end
     buckets = np.full((len(data), LARGEST - SMALLEST + 2), -1, np.int64)
     code = np.zeros(len(data), np.uint64)
+    padded = np.concatenate((data, np.zeros(LARGEST, np.uint64)))
     for n in range(1, LARGEST + 1):
-        code[:len(data) - n + 1] = code[:len(data) - n + 1] * MULTIPLIER + data[n - 1:]
+        code = code * MULTIPLIER + padded[n - 1:n - 1 + len(data)]
         if n >= SMALLEST:
             fits = left >= n
             buckets[fits, n - SMALLEST] = _bucket(code[fits])
@@ -66,10 +67,11 @@ def run_means(scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs: each bucket's pull towards the toxic class, and the bias."""
+    """What scoring needs: each bucket's pull towards the toxic class, the bias, and the share of toxic texts."""
 
     pulls: np.ndarray
     bias: float
+    share: float
 
     def score_texts(self, texts: Sequence[str | None], known: dict[str, float]) -> list[float]:
         """Toxicity of each text, 0 to 1; ``known`` caches word scores between calls."""
@@ -81,8 +83,7 @@ class ToxicityModel:
                 sums = np.add.reduceat(self.pulls[grams].astype(np.float64), np.cumsum(counts) - counts)
                 known.update(zip(new, (sums / counts).tolist()))
             means = run_means(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
-            top = float(means.max()) if len(means) else 0.0
-            out.append(float(1 / (1 + np.exp(-np.clip(top + self.bias, -40, 40)))))
+            out.append(float(1 / (1 + np.exp(-np.clip(means.max() + self.bias, -40, 40)))) if words else self.share)
             if len(known) > CACHED_WORDS:
                 known.clear()
         return out
@@ -98,8 +99,8 @@ def fit_model(texts: Sequence[str | None], labels: Sequence[int], epochs: int =
     """
     toxic = np.asarray(labels, np.float64)
     if not len(toxic) or toxic.min() == toxic.max():
-        share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99)
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
+        share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99))
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))), share)
     rng = np.random.default_rng(seed)
     ids: dict[str, int] = {}
     documents = [np.array([ids.setdefault(w, len(ids)) for w in WORD.findall((t or "").lower())], np.int32) for t in texts]
@@ -161,7 +162,7 @@ def fit_model(texts: Sequence[str | None], labels: Sequence[int], epochs: int =
             bias -= (0.1 * step / np.sqrt(bias_steps)).astype(np.float32)
             np.add.at(table_steps, gram, (down ** 2).mean(axis=1))
             np.add.at(table, gram, -(0.2 * down / np.sqrt(table_steps[gram])[:, None]).astype(np.float32))
-    return ToxicityModel((table @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    return ToxicityModel((table @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]), float(toxic.mean()))
 
 
 def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
@@ -180,7 +181,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Toxicity of a text column, 0 to 1. Null and empty texts get the score of no evidence."""
+    """Toxicity of a text column, 0 to 1. Null and empty texts get the share of toxic labels."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
