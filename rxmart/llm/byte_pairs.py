@@ -27,6 +27,7 @@ PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 NO_MERGE = np.iinfo(np.int64).max
 CACHED_PIECES = 500_000
 CHARACTERS = 2_000_000
+ROWS = 1000  # texts whose ids are handed on together
 CELLS = 1 << 19  # of the trees that are built at once
 
 
@@ -196,8 +197,13 @@ def encoded(text: Column, path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = codec(path)
         for batch in batches:
-            yield pd.Series(list(codec(path).encode(batch)), dtype="object")
+            for at in range(0, len(batch), ROWS):
+                yield pd.Series(list(bpe.encode(batch.iloc[at:at + ROWS])), dtype="object")
+                if len(bpe.pieces) > CACHED_PIECES // 4:  # ids of whole texts need the room
+                    bpe.pieces.clear()
+        bpe.pieces.clear()
 
     return encode(text)
 

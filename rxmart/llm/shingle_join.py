@@ -31,7 +31,7 @@ WORDS = 5
 PERCENT = 75
 GROUPS = 256  # coordinates of a point
 LEAF = 16
-PASSES = 3  # of leaving out texts that share too little
+PASSES = 2  # of leaving out texts that share too little
 TASK_SHINGLES = 2_000_000  # compared with each other in one task
 SAMPLE = 20_000  # texts that show which shingles are common; this only changes their order
 COMMON, MOST_COMMON = 3, 200_000  # times in the sample, and how many are put last at most
@@ -71,7 +71,7 @@ def common_shingles(documents: DataFrame, words: int, count: int) -> np.ndarray:
     """Sorted hashes of shingles that several of about SAMPLE different texts have."""
     one_in = max(1, count // SAMPLE)
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    found = (first_shingles(sample, words, 0, np.zeros(0, np.uint64)).distinct().groupBy("token").count()
+    found = (first_shingles(sample, words, 0, np.zeros(0, np.uint64)).groupBy("token").count()
              .where(F.col("count") >= COMMON).orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toPandas())
     return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
 
@@ -219,13 +219,14 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     sets = cut_lineage(shingle_sets(documents, words))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     common = common_shingles(documents, words, sets.count())
-    shared = cut_lineage(shared_by_several(first_shingles(documents, words, percent, common)))
+    several = cut_lineage(shared_by_several(first_shingles(documents, words, percent, common)).select("token", "node"))
+    shared = several
     survivors = nodes
     for _ in range(PASSES):  # who shares enough with whoever is left
         enough = (shared.groupBy("node").agg(F.count("*").alias("shared")).join(survivors, "node")
                   .where(f"shared >= {least_shared('n_shingles', percent)}"))
         survivors = cut_lineage(enough.select("node", "doc_id", "n_shingles"))
-        shared = cut_lineage(shared_by_several(shared.select("token", "node").join(survivors.select("node"), "node", "left_semi")))
+        shared = shared_by_several(several.join(survivors.select("node"), "node", "left_semi").select("token", "node"))
     families = connected_components(shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
     links = _links_in_families(documents, survivors.join(families, "node"), words, percent)
     found = connected_components(links)
@@ -243,10 +244,15 @@ def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCE
 
     Rows without an id stay, and so do texts without words; exact repeats of a row count once.
     """
-    groups = similar_groups(documents, words, percent)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    left = documents.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
-    return left.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(documents.columns)
+    groups = cut_lineage(similar_groups(documents, words, percent))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id"))
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id"))
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    # Only the few ids that occur again are looked at for exact repeats; all other texts stay where they are.
+    once = documents.join(copies.union(repeated).distinct(), same, "left_anti")
+    again = (documents.join(repeated, same, "left_semi").join(copies, same, "left_anti")
+             .withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(documents.columns))
+    return once.union(again)
 
 
 def _links_in_families(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
