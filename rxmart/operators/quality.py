@@ -164,15 +164,12 @@ def check_contract(df: DataFrame, keys: list[str], not_null: list[str]) -> DataF
         F.count_distinct(key_expr).alias("_distinct"),
         *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns],
     )
-    rows = []
-    for c in columns:
-        dup = (F.col("_rows") - F.col("_distinct") - F.col(f"n_{key}")) if c == key else F.lit(0)
-        rows.append(stats.select(
-            F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("bigint").alias("nulls"),
-            dup.cast("bigint").alias("duplicates"),
-        ))
-    out = union_all(rows)
-    return out.withColumn("ok", (F.col("nulls") == 0) & (F.col("duplicates") == 0))
+    repeated = F.col("_rows") - F.col("_distinct") - F.col(f"n_{key}")
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("bigint").alias("nulls"),
+        (repeated if c == key else F.lit(0)).cast("bigint").alias("duplicates"),
+    ) for c in columns])
+    return stats.select(F.inline(rows)).withColumn("ok", (F.col("nulls") == 0) & (F.col("duplicates") == 0))
 
 
 ISSUANCE_CHECKED = ["doc_id", "day", "issued_at", "prescriber_id", "state", "doc_type_id"]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rxmart.functions import labels as L
 
+TOP_DRUGS = 100  # drugs kept for each state and type
+
 
 def snap_prescriber_type(prescriber_type_daily_fact: DataFrame) -> DataFrame:
     """All-time documents per prescriber, document state and type."""
@@ -42,6 +44,8 @@ def institution_measures(
     in the rows; ``state`` the greatest document state; ``facilities`` and
     ``patients`` distinct counts; ``prescribers`` the distinct prescribers of
     active prescriber-facility links of the institution, whatever the rows' window.
+    Facilities get their names first, so each facility's patients take part in one join
+    only, which adaptive execution can split when a facility is very large.
     """
     keys = facility.select(
         "facility_id",
@@ -49,9 +53,9 @@ def institution_measures(
         F.when(F.col("registry_code") != "", F.col("registry_code")).alias("code"),
     )
     names = person.select(F.col("person_id").alias("facility_id"), F.col("name").alias("facility_name"))
-    base = facility_patient_rows.select("facility_id", "state", "patient_id").join(keys, "facility_id", "inner")
+    patients = facility_patient_rows.select("facility_id", "state", "patient_id").distinct()
     per_key = (
-        base.join(names, "facility_id", "left")
+        patients.join(keys.join(names, "facility_id", "left"), "facility_id", "inner")
         .groupBy("institution_key")
         .agg(
             F.max(F.when(F.col("facility_name") != "", F.col("facility_name"))).alias("institution"),
@@ -108,15 +112,16 @@ def snap_specialty_workforce(specialty_daily_fact, specialty, prescriber) -> Dat
     )
 
 
-def snap_drug_top(drug_monthly_fact: DataFrame, k: int = 100) -> DataFrame:
+def snap_drug_top(drug_monthly_fact: DataFrame, k: int = TOP_DRUGS) -> DataFrame:
     """Top ``k`` drug labels by items for each state × type, each state, each type and overall.
 
-    One grouping-sets aggregate yields the four levels (totals marked with
+    Months are summed away first, then one grouping-sets aggregate yields the four levels (totals marked with
     ``'**'`` and type 0 via ``grouping``); the ranking filter lets Spark apply a
     per-group limit before the window's shuffle, so only ``k`` rows per group and
     task travel.
     """
-    levels = drug_monthly_fact.groupingSets(
+    all_time = drug_monthly_fact.groupBy("state", "doc_type_id", "drug").agg(F.sum("items").alias("items"))
+    levels = all_time.groupingSets(
         [["state", "doc_type_id", "drug"], ["state", "drug"], ["doc_type_id", "drug"], ["drug"]],
         "state", "doc_type_id", "drug",
     ).agg(

@@ -239,12 +239,14 @@ def _institution_base(m, key: str, f: Slice) -> DataFrame:
 
 def institution_summary(m, key: str, f: Slice) -> DataFrame:
     """Distinct patients and facilities, greatest state and name of an institution in a period. Filters P."""
-    base = _institution_base(m, key, f)
     names = m.src.person.select(F.col("person_id").alias("facility_id"), F.col("name"))
+    members = select_institution(m.src.facility, key).select("facility_id").join(names, "facility_id", "left")
+    patients = apply_slice(m.facility_patient_daily, f, state=False, doc_type=False).select(
+        "facility_id", "state", "patient_id").distinct()
     # The name falls back to the busiest member facility's name, then to the key;
     # a non-empty name of the busiest facility implies a greatest non-empty name,
     # so the fallback chain reduces to the key.
-    return base.join(names, "facility_id", "left").agg(
+    return patients.join(members, "facility_id", "inner").agg(
         F.coalesce(F.max(F.when(F.col("name") != "", F.col("name"))), F.lit(key)).alias("institution"),
         F.max("state").alias("state"),
         F.count_distinct("facility_id").cast("bigint").alias("facilities"),

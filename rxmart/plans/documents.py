@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rxmart.functions import labels as L
 from rxmart.functions.slices import Slice, apply_month_slice, apply_slice
 from rxmart.operators import measures
+from rxmart.operators.snapshots import TOP_DRUGS
 
 
 def _count_sum(c: str = "docs", name: str | None = None):
@@ -125,14 +126,24 @@ def _drug_items(m, f: Slice) -> DataFrame:
     return apply_month_slice(m.drug_monthly, f)
 
 
+def _snapshot_items(m, f: Slice) -> DataFrame:
+    """All-time items of the top drugs of the slice's state and type."""
+    return m.snap_drug_top.where(
+        (F.col("state") == F.lit(f.state or L.ALL_STATES))
+        & (F.col("doc_type_id") == F.lit(f.doc_type if f.doc_type is not None else L.ALL_TYPES))
+    ).select("drug", "items")
+
+
 def top_drugs(m, f: Slice, alias: DataFrame, category: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` drug labels with most items in whole months of the slice, with their category.
 
     The category is that of the drug's ingredient (``alias``), or of the drug
-    itself when it has no alias, ``''`` when none. Filters P (whole months) S T.
+    itself when it has no alias, ``''`` when none. All-time answers come from the
+    published snapshot where there is one. Filters P (whole months) S T.
     """
+    snapshot = f.all_time and m.stored is not None and k <= TOP_DRUGS
     top = (
-        _drug_items(m, f).groupBy("drug").agg(_count_sum("items"))
+        (_snapshot_items(m, f) if snapshot else _drug_items(m, f)).groupBy("drug").agg(_count_sum("items"))
         .orderBy(F.desc("items"), "drug").limit(k)
     )
     cat = category.select(F.col("ingredient").alias("_ing"), F.col("category"))
@@ -153,10 +164,7 @@ def top_ingredients(m, f: Slice, alias: DataFrame, category: DataFrame, k: int =
     Filters P (whole months) S T.
     """
     if from_snapshot and f.all_time:
-        items = m.snap_drug_top.where(
-            (F.col("state") == F.lit(f.state or L.ALL_STATES))
-            & (F.col("doc_type_id") == F.lit(f.doc_type if f.doc_type is not None else L.ALL_TYPES))
-        ).select("drug", "items")
+        items = _snapshot_items(m, f)
     else:
         items = _drug_items(m, f).select("drug", "items")
     grouped = (

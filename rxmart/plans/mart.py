@@ -167,16 +167,16 @@ class Mart:
     @property
     def signups_daily(self):
         return self._get("signups_daily", lambda: facts.signups_daily(
-            self.src.prescriber, self.src.person, self.conformed()))
+            self.src.prescriber, self.src.person, self.prescriber_daily))
 
     @property
     def issuers_monthly(self):
         return self._get("issuers_monthly", lambda: facts.issuers_monthly(
-            self.conformed(), self.src.prescriber))
+            self.prescriber_daily, self.src.prescriber))
 
     @property
     def activity_span(self):
-        return self._get("activity_span", lambda: facts.activity_span(self.conformed(), self.src.prescriber))
+        return self._get("activity_span", lambda: facts.activity_span(self.prescriber_daily, self.src.prescriber))
 
     # snapshots -------------------------------------------------------------
     @property

@@ -48,7 +48,7 @@ def issuers_by_state(m, f: Slice) -> DataFrame:
             .groupBy("state").agg(F.count(F.lit(1)).alias("people"))
         )
     else:
-        base = apply_slice(facts.issuing_people(m.conformed(), m.src.prescriber), f,
+        base = apply_slice(facts.issuing_people(m.prescriber_daily, m.src.prescriber), f,
                            state=False, doc_type=False)
         per_state = (
             base.where(F.col("state") != F.lit(L.UNKNOWN_STATE))
