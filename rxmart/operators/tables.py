@@ -4,7 +4,8 @@ Plain Parquet folders have no transactions, so every write goes to a new version
 folder and a version counts as published only once Spark's job commit has
 written its ``_SUCCESS`` marker. Readers take the newest complete version, so a
 failed or interrupted write is never seen and a rerun simply publishes a newer
-version. Nothing is overwritten in place and nothing is deleted.
+version. Tables that belong together are written for one release and appear all at
+once. Nothing is overwritten in place and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+RELEASES = "_releases"  # one empty file per published release
 
 
 class TableStore:
     """Published mart tables under one shared root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.release = release
 
     # filesystem helpers: Hadoop's public FileSystem API through the session's
     # JVM gateway, so the same code lists HDFS, object stores and local folders.
@@ -43,6 +46,27 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    # releases -----------------------------------------------------------------
+    def for_release(self) -> TableStore:
+        """The same tables; only the returned store sees what it publishes until :meth:`commit_release`."""
+        return TableStore(self.spark, self.root, uuid.uuid4().hex)
+
+    def commit_release(self) -> None:
+        """Show every table written for this release to all readers, by creating one file."""
+        fs, p = self._fs_path(f"{self.root}/{RELEASES}/{self.release}")
+        fs.create(p, False).close()
+
+    def new_version(self, prefix: str) -> str:
+        """A folder name later than earlier ones, ending in the release that it belongs to, if any."""
+        name = f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        return f"{name}.{self.release}" if self.release else name
+
+    def is_published(self, folder: str) -> bool:
+        """Whether the folder's write has committed and its release, if any, is visible here."""
+        release = folder.rpartition("/")[2].partition(".")[2]
+        visible = release in ("", self.release) or self._exists(f"{self.root}/{RELEASES}/{release}")
+        return visible and self._exists(f"{folder}/{SUCCESS_MARKER}")
+
     # versions -----------------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -50,13 +74,13 @@ class TableStore:
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
         base = self.table_dir(name)
-        return [v for v in self._list_dirs(base) if v.startswith("v") and self._exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+        return [v for v in self._list_dirs(base) if v.startswith("v") and self.is_published(f"{base}/{v}")]
 
     def latest_path(self, name: str) -> str | None:
         """The newest complete version (checked newest first, so old versions cost one listing)."""
         base = self.table_dir(name)
         for v in reversed([v for v in self._list_dirs(base) if v.startswith("v")]):
-            if self._exists(f"{base}/{v}/{SUCCESS_MARKER}"):
+            if self.is_published(f"{base}/{v}"):
                 return f"{base}/{v}"
         return None
 
@@ -73,8 +97,7 @@ class TableStore:
 
         The version becomes visible to readers only when the write has committed.
         """
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = f"{self.table_dir(name)}/{self.new_version('v')}"
         out = df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
@@ -112,7 +135,7 @@ class PartitionedTable:
         """Partition value → folder, from the newest committed manifest (empty when none)."""
         folder = f"{self.base}/manifests"
         for v in reversed(self.store._list_dirs(folder)):
-            if self.store._exists(f"{folder}/{v}/{SUCCESS_MARKER}"):
+            if self.store.is_published(f"{folder}/{v}"):
                 rows = self.spark.read.json(f"{folder}/{v}", schema="part long, path string")
                 return {r["part"]: r["path"] for r in rows.collect()}
         return {}
@@ -157,7 +180,7 @@ class PartitionedTable:
             previous = self.manifest()
         entries = {k: p for k, p in previous.items() if keep(k)} if keep is not None else {}
         entries.update(written)
-        manifest = f"{self.base}/manifests/m{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        manifest = f"{self.base}/manifests/{self.store.new_version('m')}"
         self.spark.createDataFrame(sorted(entries.items()), "part long, path string") \
             .coalesce(1).write.mode("errorifexists").json(manifest)
 
@@ -185,6 +208,8 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     in one task the way a ranking window would.
     """
     others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.distinct()
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in others])
     return rows.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
@@ -192,24 +217,30 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
 
 
 def append_new(target: DataFrame, rows: DataFrame, keys: list[str] | None = None, order: list | None = None) -> DataFrame:
-    """Append rows whose key is not yet in the target, the first row per key winning.
+    """Append rows whose key is not yet in the target, the first row per key in ``order`` winning.
 
+    Without ``order``, the row with the smallest other columns wins, so reruns agree.
     Without keys this is a plain append.
     """
     if not keys:
         return target.unionByName(rows.select(*target.columns))
-    fresh = first_per_key(rows, keys, order or [F.lit(0)]) if order else rows.dropDuplicates(keys)
+    fresh = first_per_key(rows, keys, order or [])
     fresh = fresh.join(target.select(*keys), keys, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 
-def merge_partials(partials: DataFrame, keys: list[str], batch_col: str = "batch_no") -> DataFrame:
+def merge_partials(partials: DataFrame, keys: list[str], batch_col: str = "batch_no",
+                   run_col: str | None = None) -> DataFrame:
     """Sum per-batch partial aggregates by key; a replayed batch is counted once.
 
-    Each batch's partial rows are unique per (batch, key), so a replayed batch
+    Each batch's partial rows are unique per (batch, key), so an unchanged replay
     yields exact duplicates of rows already staged and is removed by de-duplicating
-    on (batch, key) before the sum.
+    on (batch, key) before the sum. Where a replay can bring other figures, ``run_col``
+    names the column that tells runs apart: each batch counts as its latest run left it.
     """
+    if run_col is not None:
+        latest = partials.groupBy(batch_col).agg(F.max(run_col).alias(run_col))
+        partials = partials.join(latest, [batch_col, run_col], "left_semi").drop(run_col)
     measures = [c for c in partials.columns if c not in keys and c != batch_col]
     staged = partials.dropDuplicates([batch_col, *keys])
     return staged.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])

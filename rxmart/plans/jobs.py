@@ -453,19 +453,26 @@ def build_mart(spark, source_dir):
     return loads.build_mart(spark, source_dir, TableStore(spark, _fresh_root(spark, "mart")))
 
 
+def _conformed_mart(store: TableStore, source_dir: str) -> Mart:
+    """A mart whose facts all read one written copy of the conformed documents."""
+    m = _mart(store.spark, source_dir)
+    loads.materialise_enriched(store, m)
+    return m
+
+
 def refresh_document_facts(spark, source_dir):
     store = _store(spark)
-    return loads._summary(spark, loads.refresh_document_facts(store, _mart(spark, source_dir)))
+    return loads._summary(spark, loads.refresh_document_facts(store, _conformed_mart(store, source_dir)))
 
 
 def refresh_prescriber_facts(spark, source_dir):
     store = _store(spark)
-    return loads._summary(spark, loads.refresh_prescriber_facts(store, _mart(spark, source_dir)))
+    return loads._summary(spark, loads.refresh_prescriber_facts(store, _conformed_mart(store, source_dir)))
 
 
 def refresh_snapshots(spark, source_dir):
     store = _store(spark)
-    return loads._summary(spark, loads.refresh_snapshots(store, _mart(spark, source_dir)))
+    return loads._summary(spark, loads.refresh_snapshots(store, _conformed_mart(store, source_dir)))
 
 
 def upsert_by_key(spark, source_dir):

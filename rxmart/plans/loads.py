@@ -9,7 +9,7 @@ reads the materialised rows, and losing an executor never recomputes the joins.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,7 +194,8 @@ def _publish_tables(store: TableStore, m: Mart, builds, parallel: int = PARALLEL
     ``builds`` holds (name, build, sort_within) entries; ``build`` returns the
     table's DataFrame. The writes do not depend on each other, so submitting them
     from a few driver threads keeps the executors busy while small jobs start and
-    finish; each write still publishes atomically on its own.
+    finish; each write still publishes atomically on its own. After a failure no
+    further write starts.
     """
     def run(entry):
         name, build, sort_within = entry
@@ -202,7 +203,10 @@ def _publish_tables(store: TableStore, m: Mart, builds, parallel: int = PARALLEL
 
     if parallel > 1 and len(builds) > 1:
         with ThreadPoolExecutor(max_workers=parallel) as pool:
-            done = list(pool.map(run, builds))
+            writes = [pool.submit(run, b) for b in builds]
+            wait(writes, return_when=FIRST_EXCEPTION)
+            pool.shutdown(cancel_futures=True)
+            done = [w.result() for w in writes]
     else:
         done = [run(b) for b in builds]
     for name, path in done:
@@ -210,24 +214,24 @@ def _publish_tables(store: TableStore, m: Mart, builds, parallel: int = PARALLEL
     return done
 
 
-def _document_fact_builds(m: Mart, batch_size: int):
-    lo = m.src.document.agg(F.min("doc_id")).first()[0] or 0
-
-    def build(name):
-        if name in ADDITIVE_KEYS:
-            return lambda: merge_partials(
-                staged_partials(m.conformed(("channel", "app_version")), name, batch_size, lo), ADDITIVE_KEYS[name])
-        return lambda: m.table(name)
-
-    # Files sorted by day: a date-window report skips the row groups outside it.
-    return [(name, build(name), ["day"] if name != "affiliation_links" and name != "drug_monthly" else None)
+def _document_fact_builds(build):
+    """The document facts, each built by ``build(name)``, in files sorted by day for date-window reports."""
+    return [(name, lambda name=name: build(name), None if name in ("affiliation_links", "drug_monthly") else ["day"])
             for name in DOCUMENT_FACTS]
 
 
 def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE,
                            parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
     """Build and publish the ten document facts; additive ones from merged per-batch partials."""
-    return _publish_tables(store, m, _document_fact_builds(m, batch_size), parallel)
+    lo = m.src.document.agg(F.min("doc_id")).first()[0] or 0
+
+    def build(name: str) -> DataFrame:
+        if name not in ADDITIVE_KEYS:
+            return m.table(name)
+        partials = staged_partials(m.conformed(("channel", "app_version")), name, batch_size, lo)
+        return merge_partials(partials, ADDITIVE_KEYS[name])
+
+    return _publish_tables(store, m, _document_fact_builds(build), parallel)
 
 
 def refresh_prescriber_facts(store: TableStore, m: Mart, parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
@@ -247,21 +251,23 @@ def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None =
     Steps run in dependency order: conformed documents, then dimensions and
     document facts, then issuance (contract-checked), the peak day and the
     prescriber facts, then the snapshots from the published facts. Independent
-    tables of a step are written concurrently. The first failure stops the job
-    with the earlier versions still published; running it twice publishes
-    identical tables.
+    tables of a step are written concurrently. All tables belong to one release, which
+    readers see only once the last table is written: the first failure stops the job
+    and leaves the whole earlier mart in place. Running it twice publishes identical
+    tables.
     """
-    store = store or store_for(spark)
+    store = (store or store_for(spark)).for_release()
     readers.check_source_schemas(spark, source_dir)
     m = Mart(spark, source_dir, check=False)
     materialise_enriched(store, m)
     dimensions = [(n, lambda n=n: m.table(n), None) for n in DIMENSION_TABLES]
-    published = _publish_tables(store, m, dimensions + _document_fact_builds(m, BATCH_SIZE), parallel)
+    published = _publish_tables(store, m, dimensions + _document_fact_builds(m.table), parallel)
     m.set("issuance", publish_issuance(store, m.issuance))
     published.append(("issuance", issuance_table(store).base))
     second = [("peak_day", lambda: m.peak_day, None)] + [(n, lambda n=n: m.table(n), None) for n in PRESCRIBER_FACTS]
     published += _publish_tables(store, m, second, parallel)
     published += refresh_snapshots(store, m, parallel)
+    store.commit_release()
     return _summary(spark, published)
 
 

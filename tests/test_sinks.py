@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 import oracle
 from builder import T, doc, write_sources
-from rxmart.operators import quality
+from rxmart.operators import quality, snapshots
 from rxmart.operators.tables import TableStore, append_new, merge_partials, upsert
 from rxmart.plans import loads
-from rxmart.plans.mart import Mart
+from rxmart.plans.mart import MART_TABLES, Mart
 
 
 def test_upsert_inserts_and_overwrites(spark):
@@ -24,6 +24,7 @@ def test_append_new_keeps_first_row_per_key(spark):
     rows = spark.createDataFrame([(1, "x", 0), (2, "second", 1), (2, "first", 0)], "k int, v string, batch int")
     out = append_new(target, rows, ["k"], order=["batch"])
     assert sorted((r.k, r.v) for r in out.collect()) == [(1, "a"), (2, "first")]
+    assert sorted((r.k, r.v) for r in append_new(target, rows, ["k"]).collect()) == [(1, "a"), (2, "first")]
     assert append_new(target, rows, None).count() == 4
 
 
@@ -34,6 +35,13 @@ def test_merge_partials_ignores_replayed_batches(spark):
     assert sorted(map(tuple, merge_partials(partials, ["day"]).collect())) == [("d1", 5), ("d2", 1)]
 
 
+def test_merge_partials_takes_each_batch_from_its_latest_run(spark):
+    partials = spark.createDataFrame(
+        [(0, 1, "d1", 2), (1, 1, "d1", 3), (1, 1, "d2", 1), (1, 2, "d1", 4)],  # the second run of batch 1 has no d2
+        "batch_no int, run int, day string, docs bigint")
+    assert [tuple(r) for r in merge_partials(partials, ["day"], run_col="run").collect()] == [("d1", 6)]
+
+
 @pytest.mark.parametrize("batch_size", [1, 137, 2_000_000])
 def test_merged_partials_equal_single_pass(spark, small_dir, tmp_path, batch_size):
     store = TableStore(spark, str(tmp_path / "w"))
@@ -104,6 +112,32 @@ def test_build_mart_publishes_every_table_twice_identically(spark, small_dir, tm
     assert docs == Mart(spark, small_dir).src.document.select("doc_id").distinct().count()
 
 
+def test_failed_build_leaves_the_whole_earlier_mart(spark, tmp_path, monkeypatch):
+    def sources(ids):
+        return write_sources(spark, str(tmp_path), {
+            "rx_document": [doc(i, 1, T(2024, 1, 1)) for i in ids], "rx_visit": [(1, 100, None)],
+            "rx_affiliation": [(100, 7, 500, "S", None)], "rx_facility": [(500, "AA", None)],
+        })
+
+    store = TableStore(spark, str(tmp_path / "w"))
+    loads.build_mart(spark, sources([1, 2]), store)
+    names = [*MART_TABLES, "conformed_documents"]
+    before = {name: store.latest_path(name) for name in names}
+
+    def fail(*_):
+        raise RuntimeError("no space left")  # made up: one of the last tables can't be written
+
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "snap_specialty", fail)
+        with pytest.raises(RuntimeError, match="no space left"):
+            loads.build_mart(spark, sources([1, 2, 3]), store)
+    assert {name: store.latest_path(name) for name in names} == before
+    assert store.read_latest("issuance").count() == 2
+    loads.build_mart(spark, sources([1, 2, 3]), store)
+    assert store.read_latest("issuance").count() == 3
+    assert store.read_latest("docs_daily").agg(F.sum("docs")).first()[0] == 3
+
+
 def test_schema_mismatch_is_reported_and_stops_the_build(spark, tmp_path):
     from builder import write_sources
     from rxmart.sources import readers
@@ -133,10 +167,14 @@ def test_reports_on_the_published_mart_equal_reports_on_the_sources(spark, small
     last = fresh.docs_daily.agg(F.max("day")).first()[0]
     window = Slice(last - dt.timedelta(days=120), last)
     busiest = jobs.busiest_prescriber(fresh)
+    alias = spark.createDataFrame([], "drug string, ingredient string")
+    category = spark.createDataFrame([], "ingredient string, category string")
     reports = [
         lambda m: documents.document_kpis(m, Slice.last_days(last, 30)),
         lambda m: documents.documents_by_state(m, window),
         lambda m: documents.top_specialties(m, Slice()),
+        lambda m: documents.top_drugs(m, Slice(), alias, category),
+        lambda m: documents.top_drugs(m, Slice(doc_type=1), alias, category),
         lambda m: prescribers.inactivity_bands(m, Slice()),
         lambda m: prescribers.issuers_by_state(m, window),
         lambda m: prescribers.specialty_workforce(m, window),
