@@ -42,10 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it."""
-    path = byte_pairs.vocabulary_path()
-    ids = docs.select("doc_id", "lang", "source", "text", byte_pairs.encoded(F.col("text"), path).alias("ids"))
-    intact = byte_pairs.decoded(F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), intact.alias("intact"))
+    tokens = byte_pairs.encoded(F.col("text"), byte_pairs.vocabulary_path())
+    return (docs.select("doc_id", "lang", "source", tokens.alias("tokens"))
+            .select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.intact"))
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -193,14 +193,23 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 def encoded(text: Column, path: str) -> Column:
-    """Token ids of a text column as array<int>; null counts as empty."""
+    """Token ids of a text column, and whether they decode to the text; null counts as empty.
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Both come from one pass, so a task needs one Python worker and one vocabulary. Ids are
+    handed on ROWS texts at a time.
+    """
+
+    @F.pandas_udf("ids array<int>, intact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = codec(path)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                yield pd.Series(list(bpe.encode(batch.iloc[at:at + ROWS])), dtype="object")
+                texts = batch.iloc[at:at + ROWS]
+                ids, intact = [], []
+                for text, found in zip(texts, bpe.encode(texts)):
+                    ids.append(np.array(found, np.int32))
+                    intact.append(bpe.decode(found) == (text or ""))
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype="object"), "intact": pd.Series(intact, dtype="bool")})
                 if len(bpe.pieces) > CACHED_PIECES // 4:  # ids of whole texts need the room
                     bpe.pieces.clear()
         bpe.pieces.clear()
