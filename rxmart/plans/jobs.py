@@ -5,7 +5,8 @@ Jobs that build a mart table also publish it as a new version under the shared
 warehouse root (see :mod:`rxmart.config`) and return the published rows.
 
 Reports run with the defaults a dashboard opens with: all history, no state and
-no type. Reports that need a date window use :data:`DEFAULT_WINDOW`. Drill-downs
+no type. Reports that need a date window use :data:`DEFAULT_WINDOW`, and the
+``*_window`` jobs one state and document type in it (:data:`FILTERED_WINDOW`). Drill-downs
 open on the busiest prescriber (by documents), that prescriber's busiest signed
 day, and the institution with most patients; these targets are found by Spark
 over the whole tables.
@@ -31,6 +32,7 @@ from rxmart.sources.schemas import SOURCE_TABLES
 
 ALL_TIME = Slice()
 DEFAULT_WINDOW = Slice(dt.date(2025, 7, 1), dt.date(2026, 6, 30))
+FILTERED_WINDOW = Slice(dt.date(2025, 7, 1), dt.date(2026, 6, 30), state="KA", doc_type=1)
 
 
 def _mart(spark: SparkSession, source_dir: str) -> Mart:
@@ -547,3 +549,25 @@ def ranked_prescriber_monthly(spark, source_dir):
 
 def ranked_prescriber_patients(spark, source_dir):
     return audit.ranked_prescriber_patients(_mart(spark, source_dir), ALL_TIME)
+
+
+# reports on a window, a state and a document type ---------------------------------
+
+def document_kpis_window(spark, source_dir):
+    """Issued, signed and cancelled documents of one state and type in the window."""
+    return documents.document_kpis(_mart(spark, source_dir), FILTERED_WINDOW)
+
+
+def top_specialties_window(spark, source_dir):
+    """Specialties with most documents of one state in the window, all types."""
+    return documents.top_specialties(_mart(spark, source_dir), FILTERED_WINDOW)
+
+
+def rank_by_volume_window(spark, source_dir):
+    """Prescribers by documents of one state and type in the window."""
+    return audit.rank_by_volume(_mart(spark, source_dir), FILTERED_WINDOW)
+
+
+def rank_by_patients_window(spark, source_dir):
+    """Prescribers by distinct patients in one state in the window, all types."""
+    return audit.rank_by_patients(_mart(spark, source_dir), FILTERED_WINDOW)

@@ -26,6 +26,7 @@ from rxmart.operators.mart_sql import (
 WINDOW_START = "DATE '2025-07-01'"
 WINDOW_END = "DATE '2026-06-30'"
 WINDOW_END_MONTH = "'2026-06'"
+WINDOW_STATE, WINDOW_TYPE = "'KA'", "1"
 NUMBERED_TYPES = "(5, 6, 18, 19, 20, 22)"
 
 
@@ -576,3 +577,32 @@ SELECT position, prescriber_id, strftime(day, '%Y-%m') AS month, count(DISTINCT
 FROM rows GROUP BY 1, 2, 3
 UNION ALL
 SELECT position, prescriber_id, CAST(NULL AS VARCHAR), count(DISTINCT patient_id) FROM rows GROUP BY 1, 2"""
+
+
+# one state and document type in the window --------------------------------------------
+
+STATE_WINDOW_CTE = ENRICHED_CTE + f""",
+w AS (SELECT * FROM enr WHERE day BETWEEN {WINDOW_START} AND {WINDOW_END} AND state = {WINDOW_STATE})"""
+
+DOCUMENT_KPIS_WINDOW_SQL = "WITH " + STATE_WINDOW_CTE + f""",
+t AS (SELECT count(*) AS issued, count(*) FILTER (WHERE signed) AS signed,
+             count(*) FILTER (WHERE cancelled) AS cancelled FROM w WHERE doc_type_id = {WINDOW_TYPE})
+SELECT issued, signed, issued - signed AS unsigned, cancelled, """ + half_up_sql("signed", "issued", 1) + """ AS pct_signed
+FROM t"""
+
+TOP_SPECIALTIES_WINDOW_SQL = "WITH " + STATE_WINDOW_CTE + """
+SELECT s.specialty, count(*) AS docs
+FROM w JOIN rx_specialty s ON s.prescriber_id = w.prescriber_id AND s.active_flag = 'S'
+GROUP BY 1 ORDER BY docs DESC, specialty NULLS LAST LIMIT 10"""
+
+RANK_BY_VOLUME_WINDOW_SQL = "WITH " + STATE_WINDOW_CTE + f""",
+vol AS (SELECT prescriber_id, count(*) AS docs FROM w
+        WHERE prescriber_id IS NOT NULL AND doc_type_id = {WINDOW_TYPE} GROUP BY 1)""" + ranked_sql(
+    "vol", "x.docs DESC, x.prescriber_id", 20,
+    "x.prescriber_id, p.licence_no, p.state AS licence_state, n.name, x.docs")
+
+RANK_BY_PATIENTS_WINDOW_SQL = "WITH " + STATE_WINDOW_CTE + """,
+pat AS (SELECT prescriber_id, count(DISTINCT patient_id) AS patients FROM w
+        WHERE prescriber_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY 1)""" + ranked_sql(
+    "pat", "x.patients DESC, x.prescriber_id", 20,
+    "x.prescriber_id, p.licence_no, p.state AS licence_state, n.name, x.patients")

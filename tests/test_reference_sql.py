@@ -126,6 +126,10 @@ CASES = {
                                          R.PRESCRIBER_MONTHLY_RUNNING_TOTAL_SQL),
     "ranked_prescriber_monthly": (jobs.ranked_prescriber_monthly, R.RANKED_PRESCRIBER_MONTHLY_SQL),
     "ranked_prescriber_patients": (jobs.ranked_prescriber_patients, R.RANKED_PRESCRIBER_PATIENTS_SQL),
+    "document_kpis_window": (jobs.document_kpis_window, R.DOCUMENT_KPIS_WINDOW_SQL),
+    "top_specialties_window": (jobs.top_specialties_window, R.TOP_SPECIALTIES_WINDOW_SQL),
+    "rank_by_volume_window": (jobs.rank_by_volume_window, R.RANK_BY_VOLUME_WINDOW_SQL),
+    "rank_by_patients_window": (jobs.rank_by_patients_window, R.RANK_BY_PATIENTS_WINDOW_SQL),
 }
 
 # Reports whose row order is part of their answer.
@@ -140,6 +144,7 @@ ORDERED = {
     "institution_monthly", "institution_facilities", "institution_type_mix", "load_summary",
     "version_share", "top_specialties_share", "documents_by_month_running_total", "issuers_by_state_share",
     "inactivity_share", "signups_running_total", "prescriber_monthly_running_total",
+    "top_specialties_window", "rank_by_volume_window", "rank_by_patients_window",
 }
 
 
