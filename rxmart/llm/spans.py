@@ -21,7 +21,10 @@ def listed(spans: Column, kinds: Sequence[str] | None = None) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in brackets; overlapping spans go as one, under the first one's kind.
+
+    ``spans`` are in order of their starts.
+    """
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def step(state: Column, span: Column) -> Column:
@@ -29,7 +32,8 @@ def redacted(text: Column, spans: Column) -> Column:
         taken = F.struct(
             F.concat(state["done"], before, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("done"),
             span["end"].alias("at"))
-        return F.when(span["start"] >= state["at"], taken).otherwise(state)
+        longer = F.struct(state["done"].alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+        return F.when(span["start"] >= state["at"], taken).otherwise(longer)
 
     def finish(state: Column) -> Column:
         return F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
