@@ -1,9 +1,9 @@
 """Secrets in free text, source code and configuration files.
 
 Fixed shapes (assigned passwords and tokens, cloud access keys, long hex strings) are matched
-directly. On top of them a small lexer reads ``name = "literal"`` and ``name: literal`` pairs,
-follows constants that are assigned to other names, and scores each literal by how sensitive
-the name that finally receives it sounds.
+directly. On top of them a small lexer reads ``name = "literal"``, ``name: type = "literal"`` and
+``name: literal`` pairs, follows constants that are assigned to other names (``name``, ``$name`` or
+``${name}``), and scores each literal by how sensitive the name that finally receives it sounds.
 """
 
 from __future__ import annotations
@@ -26,9 +26,14 @@ ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+# One type, such as str, &'static str, std::string, String? or dict[str, str].
+TYPE = r"""(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:::\w++)*+(?:[<\[][\w\x20.,:|&'"?<>\[\]]{0,99}+)?[?!]?"""
+# A type stands before a quoted literal, or before an equals sign between spaces: "key: YWJj=x" has none.
+TYPED = rf""":[^\S\n]*(?P<type>{TYPE}(?:\x20*\|\x20*{TYPE})*+)[^\S\n]*(?:=(?=[^\S\n]*["'])|(?<=\s)=(?=\x20))"""
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[^\S\n]*(?::=|=>|=|:)[^\S\n]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s,;"'(){}\[\]]++))""")
+    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["']?[^\S\n]*(?:{TYPED}|:=|=>|=|:)[^\S\n]*"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>\$\{\w+\}|[^\s,;"'(){}\[\]]++))""")
+REFERENCE = re.compile(r"\$(?:(\w+)|\{(\w+)\})")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How strongly a word in the target's name suggests that its value is secret.
@@ -70,10 +75,13 @@ def sensitive_literals(text: str) -> set[tuple[int, int]]:
     for m in PAIR.finditer(text):
         group = m.lastgroup
         value = Literal(m[group], m.start(group), m.end(group))
-        if group == "bare":  # maybe a constant defined above
+        # Maybe a constant defined above.
+        if reference := REFERENCE.fullmatch(value.text):
+            value = constants.get(reference[1] or reference[2], value)
+        elif group == "bare":
             value = constants.get(value.text, value)
         constants[m["name"]] = value
-        named = name_score(m["name"])
+        named = max(name_score(m["name"]), name_score(m["type"] or ""))
         if named > 0 and named + literal_score(value.text) >= REPORTED:
             found.add((value.start, value.end))
     return found
