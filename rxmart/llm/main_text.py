@@ -35,6 +35,7 @@ BOILERPLATE = {
 }
 COMMENTS = {"comment", "comments", "disqus", "replies"}
 ARTICLES = {"article", "main"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 HOLDERS = ARTICLES | {"", "body", "div", "section", "td"}
 NAMED = re.compile(r"[a-z]+")
 SIBLING_SHARE = 0.2  # of the best score
@@ -71,7 +72,14 @@ class PageReader(HTMLParser):
                 self.blocks.append((self.at, text, min(self.linked, len(text))))
         self.pieces, self.linked = [], 0
 
+    def _close_head(self) -> None:
+        """End an open head, which needs no end tag."""
+        self.close_block()
+        self.at = next((e.parent for e in _line(self.at) if e.tag == "head"), self.at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD:
+            self._close_head()
         if tag == "a":
             self.links += 1
         if tag in INLINE:
@@ -114,6 +122,8 @@ class PageReader(HTMLParser):
             self.at, self.links = element.parent, 0
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._close_head()
         self.pieces.append(data)
         if self.links:
             self.linked += len(data.strip())
