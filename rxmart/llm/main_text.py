@@ -10,7 +10,9 @@ adverts, forms and reader comments are left out before scoring.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +36,7 @@ BOILERPLATE = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 COMMENTS = {"comment", "comments", "disqus", "replies"}
+LONG = COMMENTS | {"consent", "cookie", "cookies", "gdpr"}  # can be longer than the article beside them
 ARTICLES = {"article", "main"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 HOLDERS = ARTICLES | {"", "body", "div", "section", "td"}
@@ -42,12 +45,12 @@ SIBLING_SHARE = 0.2  # of the best score
 
 
 class Element:
-    """One element: its place in the tree, its blocks' text and its points."""
+    """One element: its place in the tree, its names with boilerplate words, its blocks' text and its points."""
 
-    __slots__ = ("tag", "parent", "ignored", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "ignored", "names", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, ignored: bool) -> None:
-        self.tag, self.parent, self.ignored = tag, parent, ignored
+    def __init__(self, tag: str, parent: Element | None, ignored: bool, names: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.ignored, self.names = tag, parent, ignored, names
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -91,10 +94,9 @@ class PageReader(HTMLParser):
         if tag in EMPTY:
             return
         self._close_implied(tag)
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in NAMED.findall(value.lower())}
-        kept = tag in ARTICLES or tag in ("html", "body")
-        ignored = self.at.ignored or tag in IGNORED or bool(words & (COMMENTS if kept else BOILERPLATE))
-        self.at = Element(tag, self.at, ignored)
+        marks = set() if tag in ("html", "body") else COMMENTS if tag in ARTICLES else BOILERPLATE
+        names = {n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()}
+        self.at = Element(tag, self.at, self.at.ignored or tag in IGNORED, frozenset(n for n in names if _words(n) & marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -129,6 +131,54 @@ class PageReader(HTMLParser):
             self.linked += len(data.strip())
 
 
+def without_boilerplate(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside the elements whose names mark them as no part of the article.
+
+    Wrappers have such words in their names too ("has-sidebar", "elementor-widget"). So a name
+    marks nothing around the leading article, the one with most of the text in articles. Inside
+    it, or on the whole page without one, a name marks nothing if most of the text stands under
+    it; a name of such words alone ("ad") must also have the main heading, or all text. Comments
+    and cookie notices may well be most of a page: without articles, their words mark nothing
+    only around a main heading.
+    """
+    named = {e for element, _, _ in blocks for e in _line(element) if e.names}
+    if not named:
+        return blocks
+    articles: Counter[Element] = Counter()
+    in_articles = 0
+    wrappers = set()
+    for element, text, linked in blocks:
+        around = [e for e in _line(element) if e.tag in ARTICLES and not e.names]
+        articles.update(dict.fromkeys(around, len(text) - linked))
+        in_articles += (len(text) - linked) * bool(around)
+        if element.tag == "h1":
+            wrappers.update(e for e in _line(element) if all(_words(n) & BOILERPLATE <= LONG for n in e.names))
+    leading = min((a for a, size in articles.items() if 2 * size > in_articles), key=articles.__getitem__, default=None)
+    wrappers.update(_line(leading))
+
+    sizes: Counter[str] = Counter()
+    total, headed, inside = 0, set(), set()
+    for element, text, linked in blocks:
+        line = list(_line(element))
+        if leading is None or leading in line:
+            marked = named.intersection(line) - wrappers
+            inside |= marked
+            names = {n for e in marked for n in e.names}
+            if not any(_words(n) & LONG for n in names):
+                sizes.update(dict.fromkeys(names, len(text) - linked))
+                total += len(text) - linked
+                headed |= names if element.tag == "h1" else set()
+    common = {n for n, size in sizes.items() if 2 * size > total and (_words(n) - BOILERPLATE or n in headed or size == total)}
+
+    def marks(name: str) -> bool:
+        """Whether a name has boilerplate words beyond those of a common name that it begins with."""
+        known = {w for n in common if name == n or name.startswith((f"{n}-", f"{n}_")) for w in _words(n)}
+        return bool(_words(name) & BOILERPLATE - known)
+
+    dropped = {e for e in named - wrappers if e not in inside or any(marks(n) for n in e.names)}
+    return [block for block in blocks if dropped.isdisjoint(_line(block[0]))]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space; empty for null, empty and textless pages."""
     if not html:
@@ -137,7 +187,8 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.close_block()
-    for element, text, linked in page.blocks:
+    blocks = without_boilerplate(page.blocks)
+    for element, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         # A paragraph earns for its parent, loose text for the element it stands in.
         target = element.parent if element.tag not in HOLDERS and element.parent else element
@@ -150,7 +201,7 @@ def main_text(html: str | None) -> str:
             element.length += len(text)
             element.linked += linked
             element = element.parent
-    candidates = {id(e): e for block in page.blocks for e in _line(block[0]) if e.points}
+    candidates = {id(e): e for block in blocks for e in _line(block[0]) if e.points}
     if not candidates:
         return ""
     best = max(candidates.values(), key=Element.score)
@@ -167,7 +218,12 @@ def main_text(html: str | None) -> str:
                 return running or e.score() >= limit > 0
         return False
 
-    return " ".join(text for element, text, _ in page.blocks if kept(element))
+    return " ".join(text for element, text, _ in blocks if kept(element))
+
+
+@lru_cache(10_000)
+def _words(name: str) -> frozenset[str]:
+    return frozenset(NAMED.findall(name))
 
 
 def _line(element: Element | None) -> Iterator[Element]:
