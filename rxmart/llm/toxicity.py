@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"\w{1,64}")  # longer runs without spaces count as several words
 RUN = 8  # words averaged together
 SMALLEST, LARGEST = 3, 5  # n-gram lengths
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +35,7 @@ def ngram_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
     N-grams are taken over the UTF-8 bytes of ``<word>``; the whole word counts as one more.
     """
-    raw = [f"<{w[:64]}>".encode("utf-8", "replace") for w in words]
+    raw = [f"<{w}>".encode("utf-8", "replace") for w in words]
     data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
     sizes = np.array([len(r) for r in raw])
     ends = np.cumsum(sizes)
