@@ -243,15 +243,19 @@ def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     """The documents without near-copies: of each group of similar texts the one with the smallest doc_id.
 
     Rows without an id stay, and so do texts without words; exact repeats of a row count once.
+    Different texts under one doc_id are different documents.
     """
-    groups = cut_lineage(similar_groups(documents, words, percent))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id"))
+    key = F.xxhash64("text").alias("text_key")
+    named = documents.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", key)).alias("doc_id"), "text")
+    groups = cut_lineage(similar_groups(named, words, percent))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text_key").alias("copy_key"))
+    repeated = groups.groupBy(F.col("doc_id.doc_id").alias("id")).count().where("count > 1").select("id")
     same = F.col("doc_id").eqNullSafe(F.col("id"))
-    # Only the few ids that occur again are looked at for exact repeats; all other texts stay where they are.
-    once = documents.join(copies.union(repeated).distinct(), same, "left_anti")
-    again = (documents.join(repeated, same, "left_semi").join(copies, same, "left_anti")
-             .withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(documents.columns))
+    # Only the few ids that occur again are looked at text by text; all other texts stay where they are.
+    once = documents.join(copies.select("id").union(repeated).distinct(), same, "left_anti")
+    again = (documents.join(repeated, same, "left_semi").withColumn("text_key", key)
+             .join(copies, same & (F.col("text_key") == F.col("copy_key")), "left_anti")
+             .dropDuplicates(["doc_id", "text_key"]).select(documents.columns))
     return once.union(again)
 
 

@@ -58,6 +58,16 @@ def test_similar_groups_equal_all_pairs(spark, corpus):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), want[r.doc_id]) for r in got)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    words = [f"w{i}" for i in range(80)]
+    first, other, third = " ".join(words[:40]), " ".join(words[40:]), " ".join(words[20:60])
+    rows = [(1, first), (2, f"{first} more"), (2, other), (2, other), (3, third), (3, f"{third} more"), (None, first), (None, first), (4, ""), (4, None)]
+    got = [tuple(r) for r in shingle_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    kept = [r for r in got if r[0] == 3]
+    assert len(kept) == 1 and kept[0] in rows
+    assert sorted((r for r in got if r[0] != 3), key=str) == sorted([(1, first), (2, other), (None, first), (4, ""), (4, None)], key=str)
+
+
 def test_removed_bytes_equal_a_plain_count(spark, corpus):
     data = [(r[0], (r[1] or "").encode()) for r in corpus]
     seen = Counter(d[i:i + 200] for _, d in data for i in range(len(d) - 199))
