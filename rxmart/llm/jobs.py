@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.llm import byte_pairs, embedding_links, main_text, mixing, personal_data, repeated_spans, secrets, shingle_join, sketches, spans, toxicity
+from rxmart.llm import byte_pairs, embedding_links, main_text, mixing, personal_data, repeated_spans, secrets, sharding, shingle_join, sketches, spans, toxicity
 from rxmart.llm.frames import read_table
 
 
@@ -88,3 +88,11 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return repeated_spans.without_repeats(read_table(spark, data_dir, "documents"), with_bytes=False).drop("kept")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle; no shard has two rows more than another."""
+    places = sharding.document_places(read_table(spark, data_dir, "documents"))
+    return places.select(
+        "doc_id", (F.col("n_bytes") + sharding.ROW_BYTES).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
