@@ -60,30 +60,21 @@ def number_rows(df: DataFrame, value: str, key: str, name: str = "position", ran
             .withColumn(name, (F.col("_before") + F.col("_inside")).cast("int")).select(name, *df.columns))
 
 
-def fold_small_shares(df: DataFrame, label: str, value: str, order: list, min_pct: float = 2.0) -> DataFrame:
-    """Fold rows whose exact share is below ``min_pct`` percent into one final ``Others`` row.
+def fold_small_shares(df: DataFrame, label: str, value: str, order: list, min_pct: float = 2.0,
+                      by: list[str] | None = None) -> DataFrame:
+    """Fold rows whose exact share is below ``min_pct`` percent into one final ``Others`` row per ``by`` group.
 
     Kept rows come first in ``order``; ``position`` numbers the output, ``Others``
     last and only present when something was folded.
     """
-    total = F.sum(value).over(Window.partitionBy())
-    small = (F.col(value) * F.lit(100.0)) < (total * F.lit(float(min_pct)))
-    marked = df.withColumn("_small", small)
-    kept = marked.where(~F.col("_small")).select(
-        F.col(label).cast("string").alias("label"), F.col(value).cast("bigint").alias(value),
-        F.row_number().over(Window.orderBy(*order)).alias("_rank"),
-    )
-    others = (
-        marked.where(F.col("_small"))
-        .agg(F.sum(value).cast("bigint").alias(value), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(F.lit(OTHERS).alias("label"), value, F.lit(None).cast("int").alias("_rank"))
-    )
-    rows = kept.unionByName(others)
-    return rows.select(
-        F.row_number().over(Window.orderBy(F.asc_nulls_last("_rank"))).cast("int").alias("position"),
-        "label", value,
-    )
+    group = window_over(by)
+    small = (F.col(value) * F.lit(100.0)) < (F.sum(value).over(group) * F.lit(float(min_pct)))
+    marked = df.withColumn("_small", small).withColumn("_rank", F.row_number().over(group.orderBy(*order)))
+    folded = marked.groupBy(
+        *(by or []), "_small", F.when(F.col("_small"), F.lit(OTHERS)).otherwise(F.col(label).cast("string")).alias("label"),
+    ).agg(F.sum(value).cast("bigint").alias(value), F.min("_rank").alias("_rank"))
+    position = F.row_number().over(group.orderBy("_small", "_rank")).cast("int").alias("position")
+    return folded.select(*(by or []), position, "label", value)
 
 
 def channel_pivot(channel_by_month_rows: DataFrame) -> DataFrame:
@@ -121,14 +112,14 @@ def issuer_density(issuers_by_state_rows: DataFrame, order_by: str = "volume") -
     return out.select("state", "people", "population", "per_100k").orderBy(F.desc(key), "state")
 
 
-def issuer_trend(issuers_by_month_rows: DataFrame, end_month: str) -> DataFrame:
-    """Average monthly change over closed months (before ``end_month``), with a partial-month flag.
+def issuer_trend(issuers_by_month_rows: DataFrame, end_month: str, by: list[str] | None = None) -> DataFrame:
+    """Average monthly change over closed months (before ``end_month``), with a partial-month flag, per ``by`` group.
 
-    One global aggregate: first and last closed month by ``min_by``/``max_by``;
+    One aggregate: first and last closed month by ``min_by``/``max_by``;
     growth = floor((last - first) / (months - 1) + 0.5), NULL below two months.
     """
     closed = F.col("month") < F.lit(end_month)
-    agg = issuers_by_month_rows.agg(
+    agg = issuers_by_month_rows.groupBy(*(by or [])).agg(
         F.count_if(closed).cast("int").alias("months"),
         F.min_by(F.when(closed, F.col("people")), F.when(closed, F.col("month"))).alias("first_people"),
         F.max_by(F.when(closed, F.col("people")), F.when(closed, F.col("month"))).alias("last_people"),
@@ -139,7 +130,7 @@ def issuer_trend(issuers_by_month_rows: DataFrame, end_month: str) -> DataFrame:
         F.floor((F.col("last_people") - F.col("first_people")).cast("double") / (F.col("months") - 1) + F.lit(0.5)),
     ).cast("bigint")
     return agg.select(
-        "months", F.col("first_people").cast("bigint"), F.col("last_people").cast("bigint"),
+        *(by or []), "months", F.col("first_people").cast("bigint"), F.col("last_people").cast("bigint"),
         growth.alias("growth"), "partial",
     )
 

@@ -210,3 +210,17 @@ def top_specialties_share(m, f: Slice, k: int = 10) -> DataFrame:
 def documents_by_month_running_total(m, f: Slice) -> DataFrame:
     """Monthly documents with the cumulative total over the slice; absent months not filled. Filters P S T."""
     return measures.running_total(documents_by_month(m, f), "month", "docs").orderBy("month")
+
+
+def busiest_slice(m, days: int = 30) -> Slice:
+    """The last days up to the latest document day, in the known state and the type with most documents then.
+
+    Ties go to the smaller state, then the smaller type. Without such a document the slice has no state or type.
+    """
+    last = m.docs_daily.agg(F.max("day")).first()[0]
+    if last is None:
+        return Slice()
+    recent = Slice.last_days(last, days)
+    top = (apply_slice(m.docs_daily, recent).where(F.col("state") != F.lit(L.UNKNOWN_STATE))
+           .groupBy("state", "doc_type_id").agg(_count_sum()).orderBy(F.desc("docs"), "state", "doc_type_id").first())
+    return recent if top is None else Slice(recent.start, recent.end, state=top["state"], doc_type=top["doc_type_id"])

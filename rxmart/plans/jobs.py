@@ -25,7 +25,7 @@ from rxmart.config import warehouse_root
 from rxmart.functions.slices import Slice, apply_slice
 from rxmart.operators import enrich, facts, quality
 from rxmart.operators.tables import TableStore
-from rxmart.plans import audit, documents, invariants, loads, pool, prescribers
+from rxmart.plans import audit, documents, invariants, loads, monitoring, pool, prescribers, publications
 from rxmart.plans.mart import FACT_TABLES, Mart
 from rxmart.sources import readers
 from rxmart.sources.schemas import SOURCE_TABLES
@@ -564,10 +564,53 @@ def top_specialties_window(spark, source_dir):
 
 
 def rank_by_volume_window(spark, source_dir):
-    """Prescribers by documents of one state and type in the window."""
-    return audit.rank_by_volume(_mart(spark, source_dir), FILTERED_WINDOW)
+    """Prescribers by documents of the last 30 days, in the state and type with most of them."""
+    m = _mart(spark, source_dir)
+    return audit.rank_by_volume(m, documents.busiest_slice(m))
 
 
 def rank_by_patients_window(spark, source_dir):
     """Prescribers by distinct patients in one state in the window, all types."""
     return audit.rank_by_patients(_mart(spark, source_dir), FILTERED_WINDOW)
+
+
+# published reports for every slice ------------------------------------------------------
+
+def publish_document_reports(spark, source_dir):
+    """Publish every report of the documents page for every period, state and document type."""
+    return publications.publish_document_reports(_store(spark), _mart(spark, source_dir))
+
+
+def publish_audit_rankings(spark, source_dir):
+    """Publish the audit rankings for every period, state and document type."""
+    return publications.publish_audit_rankings(_store(spark), _mart(spark, source_dir))
+
+
+# monitoring -----------------------------------------------------------------------------
+
+def issuance_bursts(spark, source_dir):
+    return monitoring.issuance_bursts(_mart(spark, source_dir))
+
+
+def daily_volume_anomalies(spark, source_dir):
+    return monitoring.daily_volume_anomalies(_mart(spark, source_dir))
+
+
+def signup_cohorts(spark, source_dir):
+    return monitoring.signup_cohorts(_mart(spark, source_dir))
+
+
+def folded_type_mixes(spark, source_dir):
+    return monitoring.folded_type_mixes(_mart(spark, source_dir))
+
+
+def issuer_trend_by_state(spark, source_dir):
+    return monitoring.issuer_trend_by_state(_mart(spark, source_dir))
+
+
+def pool_restock(spark, source_dir):
+    return monitoring.pool_restock(_mart(spark, source_dir))
+
+
+def suggest_drug_spellings(spark, source_dir):
+    return monitoring.suggest_drug_spellings(_mart(spark, source_dir))

@@ -220,6 +220,11 @@ def _document_fact_builds(build):
             for name in DOCUMENT_FACTS]
 
 
+def write_facts(store: TableStore, m: Mart, names: tuple[str, ...]) -> None:
+    """Write the named facts and let the mart read them back, for jobs that use each of them several times."""
+    _publish_tables(store, m, [(name, lambda name=name: m.table(name), None) for name in names])
+
+
 def refresh_document_facts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZE,
                            parallel: int = PARALLEL_JOBS) -> list[tuple[str, str]]:
     """Build and publish the ten document facts; additive ones from merged per-batch partials."""
@@ -291,3 +296,31 @@ def append_table(store: TableStore, name: str, rows: DataFrame, keys: list[str]
 
 def dimensions(m: Mart) -> dict[str, DataFrame]:
     return {name: m.table(name) for name in DIMENSION_TABLES}
+
+
+# guarded refresh ----------------------------------------------------------------------
+
+def lost_documents(published: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Documents per month in two versions of a daily fact, and how many the refreshed one has lost."""
+    def monthly(fact: DataFrame, column: str) -> DataFrame:
+        other = "refreshed_docs" if column == "published_docs" else "published_docs"
+        return fact.groupBy(L.month_of("day").alias("month")).agg(F.sum("docs").alias(column)).withColumn(other, F.lit(0))
+
+    both = monthly(published, "published_docs").unionByName(monthly(refreshed, "refreshed_docs"))
+    months = both.groupBy("month").agg(F.sum("published_docs").alias("published_docs"), F.sum("refreshed_docs").alias("refreshed_docs"))
+    return months.withColumn("lost", F.greatest(F.col("published_docs") - F.col("refreshed_docs"), F.lit(0))).withColumn("ok", F.col("lost") == 0)
+
+
+def guard_refresh(store: TableStore, name: str, refreshed: DataFrame) -> DataFrame:
+    """Replace a published daily fact only if no month loses documents; return the comparison by month.
+
+    The refreshed fact is staged as a release that nobody sees, then compared with the published one. A refused
+    release is never committed, so readers keep the published version throughout.
+    """
+    published = store.read_latest(name)
+    staging = store.for_release()
+    staged = store.spark.read.parquet(staging.publish(name, refreshed, sort_within=["day"]))
+    months = lost_documents(staged.limit(0) if published is None else published, staged)
+    if months.where(~F.col("ok")).isEmpty():
+        staging.commit_release()
+    return months

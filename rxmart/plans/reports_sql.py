@@ -595,9 +595,12 @@ SELECT s.specialty, count(*) AS docs
 FROM w JOIN rx_specialty s ON s.prescriber_id = w.prescriber_id AND s.active_flag = 'S'
 GROUP BY 1 ORDER BY docs DESC, specialty NULLS LAST LIMIT 10"""
 
-RANK_BY_VOLUME_WINDOW_SQL = "WITH " + STATE_WINDOW_CTE + f""",
-vol AS (SELECT prescriber_id, count(*) AS docs FROM w
-        WHERE prescriber_id IS NOT NULL AND doc_type_id = {WINDOW_TYPE} GROUP BY 1)""" + ranked_sql(
+# The last 30 days in the known state and the type with most documents then.
+RANK_BY_VOLUME_WINDOW_SQL = "WITH " + ENRICHED_CTE + """,
+recent AS (SELECT * FROM enr WHERE day >= (SELECT max(day) FROM enr) - 30),
+pair AS (SELECT state, doc_type_id FROM recent WHERE state <> '--' GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1),
+vol AS (SELECT prescriber_id, count(*) AS docs FROM recent JOIN pair USING (state, doc_type_id)
+        WHERE prescriber_id IS NOT NULL GROUP BY 1)""" + ranked_sql(
     "vol", "x.docs DESC, x.prescriber_id", 20,
     "x.prescriber_id, p.licence_no, p.state AS licence_state, n.name, x.docs")
 

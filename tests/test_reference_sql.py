@@ -9,6 +9,8 @@ import pytest
 import oracle
 from rxmart.operators import mart_sql as M
 from rxmart.plans import jobs
+from rxmart.plans import monitoring_sql as W
+from rxmart.plans import publications_sql as P
 from rxmart.plans import reports_sql as R
 from rxmart.streaming import documents as streams
 
@@ -130,6 +132,14 @@ CASES = {
     "top_specialties_window": (jobs.top_specialties_window, R.TOP_SPECIALTIES_WINDOW_SQL),
     "rank_by_volume_window": (jobs.rank_by_volume_window, R.RANK_BY_VOLUME_WINDOW_SQL),
     "rank_by_patients_window": (jobs.rank_by_patients_window, R.RANK_BY_PATIENTS_WINDOW_SQL),
+    "publish_document_reports": (jobs.publish_document_reports, P.DOCUMENT_REPORTS_SQL),
+    "publish_audit_rankings": (jobs.publish_audit_rankings, P.AUDIT_RANKINGS_SQL),
+    "issuance_bursts": (jobs.issuance_bursts, W.ISSUANCE_BURSTS_SQL),
+    "daily_volume_anomalies": (jobs.daily_volume_anomalies, W.DAILY_VOLUME_ANOMALIES_SQL),
+    "signup_cohorts": (jobs.signup_cohorts, W.SIGNUP_COHORTS_SQL),
+    "folded_type_mixes": (jobs.folded_type_mixes, W.FOLDED_TYPE_MIXES_SQL),
+    "issuer_trend_by_state": (jobs.issuer_trend_by_state, W.ISSUER_TREND_BY_STATE_SQL),
+    "pool_restock": (jobs.pool_restock, W.POOL_RESTOCK_SQL),
 }
 
 # Reports whose row order is part of their answer.
