@@ -1,9 +1,9 @@
 """The main text of web pages, found by scoring the element tree.
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, in
-full to the parent and in falling shares further up. An element's points are discounted by the
-share of its text that stands in links. The best element is the article; siblings that score
-well or read like running text are kept with it. Menus, headers, footers, sidebars, notices,
+full to the parent and half as much with every step up. An element's points are discounted by the
+share of its text that stands in links. The best element is the article; whatever stands beside it
+and isn't made of links is kept with it, as are other articles of the page that aren't mere teasers. Menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments are left out before scoring.
 """
 
@@ -41,16 +41,19 @@ ARTICLES = {"article", "main"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 HOLDERS = ARTICLES | {"", "body", "div", "section", "td"}
 NAMED = re.compile(r"[a-z]+")
-SIBLING_SHARE = 0.2  # of the best score
+TEASER_SHARE = 0.2  # of the best score
+MOST_LINKED = 0.25  # of the text beside the best element
 
 
 class Element:
     """One element: its place in the tree, its names with boilerplate words, its blocks' text and its points."""
 
-    __slots__ = ("tag", "parent", "ignored", "names", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "ignored", "names", "marked", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Element | None, ignored: bool, names: frozenset[str] = frozenset()) -> None:
         self.tag, self.parent, self.ignored, self.names = tag, parent, ignored, names
+        # The nearest of its ancestors that is an article or has such a name; most have none.
+        self.marked = parent if parent is None or parent.names or parent.tag in ARTICLES else parent.marked
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -63,6 +66,8 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.top = self.at = Element("", None, False)
+        self.elements: list[Element] = [self.top]  # parents first
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[Element, str, int]] = []
         self.pieces: list[str] = []
         self.links, self.linked = 0, 0
@@ -78,7 +83,16 @@ class PageReader(HTMLParser):
     def _close_head(self) -> None:
         """End an open head, which needs no end tag."""
         self.close_block()
-        self.at = next((e.parent for e in _line(self.at) if e.tag == "head"), self.at)
+        if self.open["head"]:
+            self._leave("head")
+
+    def _leave(self, tag: str) -> None:
+        """Go up to the parent of the nearest open element with this tag."""
+        while True:
+            left, self.at = self.at, self.at.parent
+            self.open[left.tag] -= 1
+            if left.tag == tag:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD:
@@ -97,6 +111,8 @@ class PageReader(HTMLParser):
         marks = set() if tag in ("html", "body") else COMMENTS if tag in ARTICLES else BOILERPLATE
         names = {n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()}
         self.at = Element(tag, self.at, self.at.ignored or tag in IGNORED, frozenset(n for n in names if _words(n) & marks))
+        self.elements.append(self.at)
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,21 +123,19 @@ class PageReader(HTMLParser):
         """A new block ends an open paragraph, and a new list or table item the one before it."""
         ends = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
         if self.at.tag == "p" or self.at.tag in ends.get(tag, ()):
-            self.at = self.at.parent
+            self._leave(self.at.tag)
             if tag == "tr" and self.at.tag == "tr":
-                self.at = self.at.parent
+                self._leave("tr")
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in INLINE or tag in EMPTY:
             return
-        element = self.at
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None and element.parent is not None:
+        if self.open[tag]:
             self.close_block()
-            self.at, self.links = element.parent, 0
+            self._leave(tag)
+            self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.at.tag == "head" and data.strip():
@@ -189,36 +203,37 @@ def main_text(html: str | None) -> str:
     page.close_block()
     blocks = without_boilerplate(page.blocks)
     for element, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        element.length += len(text)
+        element.linked += linked
         # A paragraph earns for its parent, loose text for the element it stands in.
         target = element.parent if element.tag not in HOLDERS and element.parent else element
-        step = 1
-        while target is not None:
-            target.points += points / step
-            step = 2 if step == 1 else step + 1
-            target = target.parent
-        while element is not None:
-            element.length += len(text)
-            element.linked += linked
-            element = element.parent
-    candidates = {id(e): e for block in blocks for e in _line(block[0]) if e.points}
-    if not candidates:
+        target.points += 1 + text.count(",") + min(len(text) / 100, 3)
+    for element in reversed(page.elements[1:]):
+        element.parent.length += element.length
+        element.parent.linked += element.linked
+        element.parent.points += element.points / 2
+    best = max(page.elements, key=Element.score)
+    if not best.points:
         return ""
-    best = max(candidates.values(), key=Element.score)
-    # An article element around the best container is the author's own statement of its extent.
-    best = next((e for e in _line(best) if e.tag in ARTICLES), best)
-    limit = SIBLING_SHARE * best.score()
-
-    def kept(element: Element) -> bool:
-        for e in _line(element):
-            if e is best:
-                return True
-            if best.tag not in ARTICLES and e.parent is best.parent:
-                running = e.tag == "p" and e.linked < 0.25 * e.length
-                return running or e.score() >= limit > 0
-        return False
-
-    return " ".join(text for element, text, _ in blocks if kept(element))
+    # Article elements around the best container, or with most of its text, are the author's own statement of its extent.
+    articles = [e for e in page.elements if e.tag in ARTICLES and e.length]
+    article = next((e for e in _line(best) if e.tag in ARTICLES), None)
+    if article is None and 2 * sum(e.length for e in articles if not any(a.tag in ARTICLES for a in _line(e.marked))) > best.length:
+        article = max(articles, key=Element.score)
+    best = article or best
+    limit = TEASER_SHARE * best.score()
+    # What wraps nothing else stands for the container itself.
+    while article is None and best.parent is not None and best.parent.length == best.length:
+        best = best.parent
+
+    kept = {best}
+    for element in page.elements[1:]:
+        beside = element.parent is best.parent if article is None else element.tag in ARTICLES and element.score() >= limit
+        if element.parent in kept or beside and element.linked <= MOST_LINKED * element.length:
+            kept.add(element)
+    # Text between the elements beside the best one belongs to their parent.
+    loose = best.parent if article is None else None
+    return " ".join(text for element, text, linked in blocks if element in kept or element is loose and linked <= MOST_LINKED * len(text))
 
 
 @lru_cache(10_000)
@@ -227,10 +242,10 @@ def _words(name: str) -> frozenset[str]:
 
 
 def _line(element: Element | None) -> Iterator[Element]:
-    """The element and its ancestors."""
+    """The element and those of its ancestors that are articles or have a name of boilerplate words."""
     while element is not None:
         yield element
-        element = element.parent
+        element = element.marked
 
 
 def extracted(html: Column) -> Column:

@@ -2,8 +2,8 @@
 
 The words of each source, document after document, are packed into blocks of a fixed length.
 A plan gives every output shard a multinomial draw of how many slots each source gets, from
-what its quota still leaves, so the whole mix meets the targets. A source's n-th slot takes
-the block that a pseudorandom permutation of its block numbers puts there; each pass over the
+what its quota still leaves, so the whole mix meets the targets; a source's last slot takes only
+the words that its target still lacks. A source's n-th slot takes the block that a pseudorandom permutation of its block numbers puts there; each pass over the
 source has its own permutation, so no block repeats before all others were used. Joining slots
 and documents by block number gives the text. No step needs all rows of a source in one place.
 """
@@ -67,20 +67,48 @@ class Source:
     target: float
     blocks: int
     slots: int
+    last: int  # words that the last slot takes
+    passes: tuple[tuple[int, int], ...]  # step and shift of each pass's permutation of the blocks
 
 
-def plan_sources(documents: DataFrame, block: int = BLOCK, weights: Sequence[float] = WEIGHTS) -> list[Source]:
+def slots_for(words: int, size: int, block: int, passes: Sequence[tuple[int, int]]) -> tuple[int, int]:
+    """How many slots take ``words`` words from a source, and how many words the last slot takes.
+
+    The source's last block may be short; where the last pass reaches it, one more slot may be due.
+    """
+    blocks = math.ceil(size / block)
+    turn, rest = divmod(words, size)
+    if not rest:
+        turn, rest = turn - 1, size
+    step, shift = passes[turn]
+    short = size - (blocks - 1) * block
+    short_at = (blocks - 1 - shift) * pow(step, -1, blocks) % blocks if blocks > 1 else 0
+    held = lambda n: n * block - (block - short) * (short_at < n)
+    count = math.ceil(rest / block)
+    count += held(count) < rest
+    return turn * blocks + count, rest - held(count - 1)
+
+
+def plan_sources(documents: DataFrame, block: int = BLOCK, weights: Sequence[float] = WEIGHTS, seed: int = 12) -> list[Source]:
     """Sizes, targets and slots per source, from documents with ``source`` and ``size``.
 
     One row per source reaches the driver.
     """
+    rng = np.random.default_rng(seed)
     rows = [(r["source"], r["size"]) for r in documents.groupBy("source").agg(F.sum("size").alias("size")).collect()]
     rows.sort(key=lambda r: (r[0] is None, r[0] or ""))
     out = []
     for i, ((name, size), target) in enumerate(zip(rows, target_sizes([r[1] for r in rows], weights))):
         blocks = math.ceil(size / block)
-        slots = min(MOST_REPEATS * blocks, round(target * blocks / size)) if size else 0
-        out.append(Source(i, name, size, target, blocks, slots))
+        passes = []
+        for _ in range(MOST_REPEATS):
+            step = int(rng.integers(1, max(2, min(blocks, 1 << 20))))
+            while math.gcd(step, max(1, blocks)) > 1:
+                step += 1
+            passes.append((step, int(rng.integers(0, max(1, blocks)))))
+        words = min(MOST_REPEATS * size, round(target))
+        slots, last = slots_for(words, size, block, passes) if words else (0, 0)
+        out.append(Source(i, name, size, target, blocks, slots, last, tuple(passes)))
     return out
 
 
@@ -104,34 +132,29 @@ def draw_shards(sources: Sequence[Source], shards: int = SHARDS, seed: int = 11)
     return out
 
 
-def slots(documents: DataFrame, sources: Sequence[Source], shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """Every slot of the mix: shard, source number, pass over the source, and block number."""
+def slots(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK, shards: int = SHARDS, seed: int = 11) -> DataFrame:
+    """Every slot of the mix: shard, source number, pass over the source, block number, and how many of its words count."""
     spark = documents.sparkSession
-    rng = np.random.default_rng(seed + 1)
-    steps = []
-    for s in sources:
-        for turn in range(MOST_REPEATS + 1):
-            step = int(rng.integers(1, max(2, min(s.blocks, 1 << 20)))) if s.blocks else 1
-            while math.gcd(step, max(1, s.blocks)) > 1:
-                step += 1
-            steps.append((s.number, turn, step, int(rng.integers(0, max(1, s.blocks))), max(1, s.blocks)))
+    steps = [(s.number, turn, step, shift, max(1, s.blocks), s.slots - 1, s.last)
+             for s in sources for turn, (step, shift) in enumerate(s.passes)]
     drawn = spark.createDataFrame(draw_shards(sources, shards, seed), "shard int, number int, first long, n long")
     stretches = drawn.select("shard", "number", (F.col("first") + F.col("n")).alias("stop"),
                              F.explode(F.sequence("first", F.expr("first + n - 1"), F.lit(STRETCH).cast("long"))).alias("first"))
     # Shard and stretch together deal a large source out over all tasks.
     listed = stretches.repartition(F.col("shard"), F.col("first")).select(
         "shard", "number", F.explode(F.sequence("first", F.least(F.col("first") + STRETCH, F.col("stop")) - 1)).alias("slot"))
-    turns = spark.createDataFrame(steps, "source_number int, turn long, step long, shift long, blocks long")
+    turns = spark.createDataFrame(steps, "source_number int, turn long, step long, shift long, blocks long, last_slot long, last long")
     return (listed.join(turns, (F.col("number") == F.col("source_number")) & F.expr("slot div blocks = turn"))
-            .select("shard", "slot", "number", "turn", F.expr("(step * (slot % blocks) + shift) % blocks").alias("block")))
+            .select("shard", "slot", "number", "turn", F.expr("(step * (slot % blocks) + shift) % blocks").alias("block"),
+                    F.when(F.col("slot") == F.col("last_slot"), F.col("last")).otherwise(block).alias("words")))
 
 
 def packed(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK) -> DataFrame:
     """The blocks that each document's words fall into.
 
     ``documents`` has doc_id, text_key, source and size. Returned per document and block:
-    the document's keys, number (of the source), block, and the words from ``low`` up to
-    ``high`` of the document that lie in it. Places in a source are running totals in two
+    the document's keys, number (of the source), block, the words from ``low`` up to ``high`` of
+    the document that lie in it, and the place ``at`` in the block where they begin. Places in a source are running totals in two
     steps, over small hashed buckets and then inside each, so a large source is no large group.
     """
     spark = documents.sparkSession
@@ -148,7 +171,8 @@ def packed(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK)
     return (placed.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
             .select("doc_id", "text_key", "number", "block",
                     F.expr(f"greatest(block * {block} - start, 0L)").alias("low"),
-                    F.expr(f"least((block + 1) * {block} - start, size)").alias("high")))
+                    F.expr(f"least((block + 1) * {block} - start, size)").alias("high"),
+                    F.expr(f"greatest(start - block * {block}, 0L)").alias("at")))
 
 
 def sized_documents(documents: DataFrame) -> DataFrame:
@@ -164,9 +188,9 @@ def words_taken(documents: DataFrame, block: int = BLOCK, weights: Sequence[floa
     """
     rows = sized_documents(documents)
     sources = plan_sources(rows, block, weights)
-    uses = slots(documents, sources).groupBy("number", "block").agg(F.count("*").alias("uses"))
+    uses = slots(documents, sources, block).groupBy("number", "block", "words").agg(F.count("*").alias("uses"))
     taken = (packed(rows, sources, block).join(uses, ["number", "block"])
-             .groupBy("doc_id", "text_key").agg(F.sum(F.expr("(high - low) * uses")).alias("taken")))
+             .groupBy("doc_id", "text_key").agg(F.sum(F.expr("greatest(least(high - low, words - at), 0L) * uses")).alias("taken")))
     totals = documents.sparkSession.createDataFrame(
         [(s.name, s.size, s.target) for s in sources], "name string, source_size long, target double")
     return (rows.join(totals, F.col("source").eqNullSafe(F.col("name"))).join(taken, ["doc_id", "text_key"], "left")
@@ -204,10 +228,13 @@ def mixed(documents: DataFrame, block: int = BLOCK, weights: Sequence[float] = W
     """
     rows = sized_documents(documents)
     sources = plan_sources(rows, block, weights)
-    ranges = (packed(rows, sources, block).join(slots(documents, sources), ["number", "block"])
+    ranges = (packed(rows, sources, block).join(slots(documents, sources, block), ["number", "block"])
+              .withColumn("high", F.expr("least(high, low + words - at)")).where("high > low")
               .groupBy("doc_id", "text_key", "turn")
               .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
               .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "ranges"))
-    whole = documents.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
+    # The document travels as one column, so none of its own columns can clash with these.
+    whole = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key")).dropDuplicates(["doc_id", "text_key"])
     out = whole.join(ranges, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    return out.withColumn("text", _cut("text", "ranges")).select(documents.columns)
+    taken = out.select("document", _cut("document.text", "ranges").alias("taken"))
+    return taken.select(*[F.col("taken").alias("text") if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns])

@@ -26,8 +26,9 @@ ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# One type, such as str, &'static str, std::string, String? or dict[str, str].
-TYPE = r"""(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:::\w++)*+(?:[<\[][\w\x20.,:|&'"?<>\[\]]{0,99}+)?[?!]?"""
+# One type, such as str, &'static str, std::string, String? or dict[str, str]. A single colon ends it, so that no
+# stretch of text is read for more than one name.
+TYPE = r"""(?:&(?:'\w+\x20+)?(?:mut\x20+)?)?[A-Za-z_][\w.]*+(?:::\w++)*+(?:[<\[](?:[\w\x20.,|&'"?<>\[\]]|::)*+)?[?!]?"""
 # A type stands before a quoted literal, or before an equals sign between spaces: "key: YWJj=x" has none.
 TYPED = rf""":[^\S\n]*(?P<type>{TYPE}(?:\x20*\|\x20*{TYPE})*+)[^\S\n]*(?:=(?=[^\S\n]*["'])|(?<=\s)=(?=\x20))"""
 PAIR = re.compile(

@@ -99,9 +99,14 @@ def document_places(documents: DataFrame, shards: int = SHARDS, seed: int = SEED
 
 
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED, file_rows: int = FILE_ROWS) -> None:
-    """Write the documents with all their columns as Parquet, one folder a shard, in files that follow each other by slot."""
-    places = document_places(documents, shards, seed).select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), "shard", "slot")
-    whole = documents.drop("shard", "slot").withColumn("_row", F.xxhash64(*documents.columns)).dropDuplicates(["doc_id", "_row"])
-    placed = whole.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key"))).drop("_id", "_key", "_row")
-    (placed.withColumn("file", F.expr(f"slot div {file_rows}")).repartition("shard", "file")
-     .sortWithinPartitions("shard", "file", "slot").write.partitionBy("shard", "file").parquet(path))
+    """Write the documents with all their columns as Parquet, one folder a shard, each file with neighbouring slots in order.
+
+    Columns ``shard`` and ``slot`` of the documents, if any, are replaced.
+    """
+    places = document_places(documents, shards, seed).select(F.col("doc_id").alias("id"), F.col("row_key").alias("key"), "shard", "slot")
+    # The document travels as one column, so none of its own columns can clash with these.
+    whole = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64(*documents.columns).alias("row_key")).dropDuplicates(["doc_id", "row_key"])
+    placed = whole.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key")))
+    own = [F.col("document").getField(c).alias(c) for c in documents.columns if c not in ("shard", "slot")]
+    (placed.select(*own, "shard", "slot").repartition(F.col("shard"), F.expr(f"slot div {file_rows}"))
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))

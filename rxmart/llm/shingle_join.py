@@ -250,13 +250,16 @@ def one_per_group(documents: DataFrame, words: int = WORDS, percent: int = PERCE
     groups = cut_lineage(similar_groups(named, words, percent))
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text_key").alias("copy_key"))
     repeated = groups.groupBy(F.col("doc_id.doc_id").alias("id")).count().where("count > 1").select("id")
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    # The document travels as one column, so none of its own columns can clash with these.
+    whole = documents.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("id"))
     # Only the few ids that occur again are looked at text by text; all other texts stay where they are.
-    once = documents.join(copies.select("id").union(repeated).distinct(), same, "left_anti")
-    again = (documents.join(repeated, same, "left_semi").withColumn("text_key", key)
+    once = whole.join(copies.select("id").union(repeated).distinct(), same, "left_anti")
+    again = (whole.join(repeated, same, "left_semi")
+             .select("document", F.col("document.doc_id").alias("doc_id"), F.xxhash64("document.text").alias("text_key"))
              .join(copies, same & (F.col("text_key") == F.col("copy_key")), "left_anti")
-             .dropDuplicates(["doc_id", "text_key"]).select(documents.columns))
-    return once.union(again)
+             .dropDuplicates(["doc_id", "text_key"]).select("document"))
+    return once.union(again).select("document.*")
 
 
 def _links_in_families(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:

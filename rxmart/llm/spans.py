@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxmart.llm.arrays import before, let, running
+
 
 def count_kind(spans: Column, kind: str) -> Column:
     """How many spans have this kind."""
@@ -25,17 +27,15 @@ def redacted(text: Column, spans: Column) -> Column:
 
     ``spans`` are in order of their starts.
     """
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        taken = F.struct(
-            F.concat(state["done"], before, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("done"),
-            span["end"].alias("at"))
-        longer = F.struct(state["done"].alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-        return F.when(span["start"] >= state["at"], taken).otherwise(longer)
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    def parts(chars: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: s["end"]), F.greatest, F.lit(0))
+        return let(ends, lambda ends: let(before(ends, F.lit(0)), lambda reached: F.concat(
+            F.array_join(F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(reached, i), F.concat(
+                cut(chars, F.get(reached, i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")), ""),
+            cut(chars, F.element_at(ends, -1), F.size(chars)))))
+
+    def cut(chars: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(chars, start + 1, end - start), "")
+
+    # Places in an array of characters are found at once, those in a string by counting from its start.
+    return F.when(F.size(spans) > 0, let(F.split(text, ""), parts)).otherwise(text)

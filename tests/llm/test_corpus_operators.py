@@ -14,7 +14,7 @@ import pytest
 import corpus_pipeline
 from rxmart.llm import embedding_links, mixing, repeated_spans, shingle_join
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long"
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +112,7 @@ def test_mix_meets_targets_and_repeats_itself(spark, corpus):
     assert got == sorted(map(tuple, mixing.words_taken(rows.repartition(5), block=16).collect()), key=str)
     assert len(got) == len(corpus) - 1 and all(taken <= 3 * size for _, size, _, _, taken, _ in got)
     for source, (_, target) in {r[5]: (r[2], r[3]) for r in got}.items():
-        assert sum(r[4] for r in got if r[5] == source) == pytest.approx(target, abs=48)
+        assert sum(r[4] for r in got if r[5] == source) == pytest.approx(target, abs=1)
     taken = {r[0]: r[4] for r in got if r[4]}
     words = Counter()
     for r in mixing.mixed(rows, block=16).collect():
@@ -120,6 +120,33 @@ def test_mix_meets_targets_and_repeats_itself(spark, corpus):
     assert words == taken
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(60)), f"site {i:02}") for i in range(90)]
+    got = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.taken == pytest.approx(r.target, abs=1) and 0 < r.taken <= 180 for r in got)
+    assert {round(r.target) for r in got} == {30, 60, 90}
+
+
+@pytest.mark.parametrize("size", [1, 5, 16, 17, 40, 250])
+def test_slots_take_exactly_the_words_owed(size):
+    passes = [(3 if -(-size // 16) % 3 else 1, 7), (1, 0), (1, 2)]
+    blocks = -(-size // 16)
+    held = [min(16, size - b * 16) for b in range(blocks)]
+    for words in range(1, 3 * size + 1):
+        slots, last = mixing.slots_for(words, size, 16, passes)
+        order = [(passes[i // blocks][0] * (i % blocks) + passes[i // blocks][1]) % blocks for i in range(slots)]
+        assert sum(held[b] for b in order[:-1]) + min(last, held[order[-1]]) == words
+
+
+def test_columns_named_like_helpers_stay(spark, corpus):
+    names = ["id", "key", "copy_key", "text_key", "ranges", "document", "taken", "count", "node", "number"]
+    rows = spark.createDataFrame([(*r[:2], r[3], *range(len(names))) for r in corpus[:30]],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    for result in (shingle_join.one_per_group(rows), mixing.mixed(rows)):
+        assert result.columns == rows.columns
+        assert {tuple(r)[3:] for r in result.collect()} == {tuple(range(len(names)))}
+
+
 @pytest.mark.parametrize("rows", ["all", "none"])
 def test_pipeline_keeps_clean_documents(spark, corpus, tmp_path, rows):
     docs = spark.createDataFrame(corpus if rows == "all" else [], SCHEMA)
