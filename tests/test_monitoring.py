@@ -158,7 +158,7 @@ def test_publishing_replaces_the_table_in_one_step(spark, small_dir, tmp_path):
     before = store.latest_path("audit_rankings")
     m.set("facility_patient_daily", None)
     with pytest.raises(Exception):
-        publications.audit_rankings(m)
+        publications.publish_audit_rankings(store, m)
     assert store.latest_path("audit_rankings") == before
 
 
