@@ -4,8 +4,9 @@ Bigrams are ranked from rare to common. A word's prefix is its rarest three bigr
 that are as rare); two of these that don't overlap are its pivots, chosen by dynamic
 programming so that they are as rare as possible. One edit can spoil only one of two bigrams that
 don't overlap. So of two words one edit apart, the one whose prefix ends earlier in the ranking
-has a pivot in the other's prefix, moved by one letter at most. Pivots are looked up in an index
-of prefixes by bigram, position and length, and the words found are compared letter by letter.
+has a pivot in the other's prefix, moved by one letter at most. The edit is on one side of that bigram,
+so the word's other side, counted from its end of the word, is unchanged. Pivots are looked up in an
+index of prefixes by bigram with one side, position and length, and the words found are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ LEAST_LETTERS = 5  # of a word; three bigrams need four
 LEAST_COUNT = 3
 PREFIX = 3  # bigrams: two for each edit, and one more
 AHEAD = 2  # how many times as common a word must be to count as the form of another
-# Changes of a bigram's position and of the word's length that one edit can cause.
-SHIFTS = ((0, -1), (0, 0), (0, 1), (1, 1), (-1, -1))
+# Changes of a word's length by an edit after or before a bigram. Before it, they move the bigram as well.
+CHANGES = (-1, 0, 1)
 SIGNATURE = "last int, pivots array<struct<gram:string,at:int>>, prefix array<struct<gram:string,at:int>>"
 
 
@@ -90,14 +91,19 @@ def near_words(words: DataFrame) -> DataFrame:
     n, other and other_n.
     """
     signed = cut_lineage(words.select("word", "n", _signatures(F.col("word"), bigram_ranks(words)).alias("s")))
-    moves = F.array(*[F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in SHIFTS])
-    pivots = (signed.select("word", "n", F.col("s.last").alias("last"), F.explode("s.pivots").alias("p"))
-              .select("word", "n", "last", "p", F.explode(moves).alias("move"))
-              .select(F.struct("word", "n").alias("one"), "last", F.col("p.gram").alias("gram"),
-                      (F.col("p.at") + F.col("move.at")).alias("at"), (F.length("word") + F.col("move.size")).alias("size")))
-    index = (signed.select("word", "n", F.col("s.last").alias("end"), F.explode("s.prefix").alias("p"))
-             .select(F.struct("word", "n").alias("two"), "end", F.col("p.gram").alias("gram"), F.col("p.at").alias("at"), F.length("word").alias("size")))
-    found = pivots.join(index, ["gram", "at", "size"]).where(
+
+    def sides(at: Column, changes: tuple[int, ...]) -> Column:
+        """A bigram with what precedes or follows it, and the length of words to meet; negative for what follows."""
+        size = F.length("word")
+        start = F.substring(F.col("word"), F.lit(1), at + 2)
+        end = F.substring(F.col("word"), at + 1, size)
+        return F.explode(F.array(*[F.struct(part.alias("part"), (sign * (size + c)).alias("size")) for c in changes for part, sign in ((start, 1), (end, -1))]))
+
+    pivots = (signed.select("word", "n", F.col("s.last").alias("last"), F.explode("s.pivots.at").alias("at"))
+              .select(F.struct("word", "n").alias("one"), "last", sides(F.col("at"), CHANGES).alias("key")).select("one", "last", "key.*"))
+    index = (signed.select("word", "n", F.col("s.last").alias("end"), F.explode("s.prefix.at").alias("at"))
+             .select(F.struct("word", "n").alias("two"), "end", sides(F.col("at"), (0,)).alias("key")).select("two", "end", "key.*"))
+    found = pivots.join(index, ["part", "size"]).where(
         (F.col("last") <= F.col("end")) & (F.levenshtein(F.col("one.word"), F.col("two.word"), 1) == 1))
     pairs = found.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
     both = F.explode(F.array(F.struct(F.col("one").alias("a"), F.col("two").alias("b")), F.struct(F.col("two").alias("a"), F.col("one").alias("b"))))
