@@ -270,3 +270,18 @@ def activity_span(e: DataFrame, prescriber: DataFrame) -> DataFrame:
         lambda: [F.min("day").alias("first_day"), F.max("day").alias("last_day")], drop_unknown=True,
     )
     return out.select("state", "person_id", "first_day", "last_day")
+
+
+def activity_daily(e: DataFrame, item: DataFrame) -> DataFrame:
+    """Documents, signatures, cancellations, distinct patients and items per day, prescriber, facility and type.
+
+    Documents without a prescriber-facility link are left out. Items are counted per document before they
+    meet it, so a document counts once however many it holds.
+    """
+    items = item.select("rx_item_id", "doc_id").distinct().groupBy("doc_id").agg(F.count(F.lit(1)).alias("items"))
+    return (
+        e.where(F.col("prescriber_id").isNotNull()).join(items, "doc_id", "left")
+        .groupBy("day", "prescriber_id", "facility_id", "doc_type_id")
+        .agg(_count(), F.count_if("signed").alias("signed"), F.count_if("cancelled").alias("cancelled"),
+             F.count_distinct("patient_id").alias("patients"), F.coalesce(F.sum("items"), F.lit(0)).alias("items"))
+    )

@@ -54,21 +54,17 @@ def table_census(tables: dict[str, DataFrame], signups_daily_fact: DataFrame) ->
 def link_chain(document: DataFrame, visit: DataFrame, affiliation: DataFrame,
                facility: DataFrame, care_link: DataFrame) -> DataFrame:
     """One row per distinct document with a flag for each link of the conformance chain it reaches."""
-    docs = document.select("doc_id", "visit_id").distinct()
-    v = visit.select("visit_id", "affiliation_id", "care_link_id", F.lit(True).alias("has_visit"))
     a = affiliation.select("affiliation_id", "facility_id", F.lit(True).alias("has_affiliation"))
     fac = facility.select("facility_id", F.lit(True).alias("has_facility"), F.col("state").alias("facility_state"))
     c = care_link.where(F.col("patient_id").isNotNull()).select("care_link_id", F.lit(True).alias("has_patient"))
-    return (
-        docs.join(v, "visit_id", "left").join(a, "affiliation_id", "left")
-        .join(fac, "facility_id", "left").join(c, "care_link_id", "left")
-        .select(
-            F.coalesce("has_visit", F.lit(False)).alias("has_visit"),
-            F.coalesce("has_affiliation", F.lit(False)).alias("has_affiliation"),
-            F.coalesce("has_facility", F.lit(False)).alias("has_facility"),
-            F.coalesce("has_patient", F.lit(False)).alias("has_patient"),
-            (L.document_state("facility_state") == F.lit(L.UNKNOWN_STATE)).alias("unknown_state"),
-        )
+    # Visits get their flags first, so the documents take part in one join only.
+    visits = (
+        visit.select("visit_id", "affiliation_id", "care_link_id", F.lit(True).alias("has_visit"))
+        .join(a.join(fac, "facility_id", "left"), "affiliation_id", "left").join(c, "care_link_id", "left")
+    )
+    return document.select("doc_id", "visit_id").distinct().join(visits, "visit_id", "left").select(
+        *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("has_visit", "has_affiliation", "has_facility", "has_patient")],
+        (L.document_state("facility_state") == F.lit(L.UNKNOWN_STATE)).alias("unknown_state"),
     )
 
 
@@ -210,3 +206,30 @@ def check_source_contracts(tables: dict[str, DataFrame]) -> DataFrame:
     """:func:`check_source_contract` for every source table, one row each."""
     return union_all([check_source_contract(tables[t], t) for t in SOURCE_TABLES if t in tables])
 
+
+
+# Columns that name a row of another table by its first column.
+REFERENCES = (
+    ("rx_document", "visit_id", "rx_visit"),
+    ("rx_visit", "affiliation_id", "rx_affiliation"),
+    ("rx_visit", "care_link_id", "rx_care_link"),
+    ("rx_affiliation", "prescriber_id", "rx_prescriber"),
+    ("rx_affiliation", "facility_id", "rx_facility"),
+    ("rx_specialty", "prescriber_id", "rx_prescriber"),
+    ("rx_serial", "prescriber_id", "rx_prescriber"),
+    ("rx_prescriber", "person_id", "rx_person"),
+    ("rx_facility", "facility_id", "rx_person"),
+    ("rx_item", "doc_id", "rx_document"),
+    ("rx_item", "drug_id", "rx_drug"),
+)
+
+
+def rows_with_broken_reference(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
+    """The rows whose ``column`` names no row of ``target``, with the missing id. NULL refers to nothing.
+
+    Ids are compared once each; only the few missing ones then meet the rows, so a value that many rows hold
+    is no hot key.
+    """
+    ids = rows.select(F.col(column).alias("missing_id")).where("missing_id IS NOT NULL").distinct()
+    missing = ids.join(target.select(F.col(target.columns[0]).alias("missing_id")), "missing_id", "left_anti")
+    return rows.join(missing, F.col(column) == F.col("missing_id")).select(F.lit(column).alias("column_name"), "missing_id", *rows.columns)

@@ -297,10 +297,9 @@ def prescriber_monthly_running_total(m, prescriber_id: int, f: Slice) -> DataFra
 def monthly_documents_for(m, ranking: DataFrame, f: Slice) -> DataFrame:
     """Documents per month for every prescriber of a ranking, in one join (no per-key collect).
 
-    ``ranking`` holds ``position`` and ``prescriber_id`` (at most 500 rows, the
-    clamp of every ranking), so it is broadcast to the daily fact. Filters P S.
+    ``ranking`` holds ``position`` and ``prescriber_id``. Filters P S.
     """
-    keys = F.broadcast(ranking.select("position", "prescriber_id"))
+    keys = ranking.select("position", "prescriber_id")
     return (
         apply_slice(m.prescriber_daily, f, doc_type=False).join(keys, "prescriber_id", "inner")
         .groupBy("position", "prescriber_id", L.month_of("day").alias("month"))
@@ -316,7 +315,7 @@ def ranked_prescriber_monthly(m, f: Slice, k=20) -> DataFrame:
 
 def patients_for(m, ranking: DataFrame, f: Slice) -> DataFrame:
     """Distinct patients per month and over the slice (month NULL) for every prescriber of a ranking."""
-    keys = F.broadcast(ranking.select("position", "prescriber_id"))
+    keys = ranking.select("position", "prescriber_id")
     rows = apply_slice(m.prescriber_patient_daily, f, doc_type=False).join(keys, "prescriber_id", "inner")
     per_month = rows.groupBy("position", "prescriber_id", L.month_of("day").alias("month")).agg(
         F.count_distinct("patient_id").cast("bigint").alias("patients"))

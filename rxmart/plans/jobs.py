@@ -25,7 +25,7 @@ from rxmart.config import warehouse_root
 from rxmart.functions.slices import Slice, apply_slice
 from rxmart.operators import enrich, facts, quality
 from rxmart.operators.tables import TableStore
-from rxmart.plans import audit, documents, invariants, loads, monitoring, pool, prescribers, publications
+from rxmart.plans import audit, documents, drugs, invariants, loads, monitoring, pool, prescribers, publications
 from rxmart.plans.mart import FACT_TABLES, Mart
 from rxmart.sources import readers
 from rxmart.sources.schemas import SOURCE_TABLES
@@ -397,7 +397,7 @@ def load_summary(spark, source_dir):
 
 
 def table_census(spark, source_dir):
-    m = _mart(spark, source_dir)
+    m = _conformed_mart(_store(spark), source_dir)
     return quality.table_census({t: m.table(t) for t in FACT_TABLES}, m.signups_daily)
 
 
@@ -614,3 +614,26 @@ def pool_restock(spark, source_dir):
 
 def suggest_drug_spellings(spark, source_dir):
     return monitoring.suggest_drug_spellings(_mart(spark, source_dir))
+
+
+def issuer_flow(spark, source_dir):
+    return monitoring.issuer_flow(_mart(spark, source_dir))
+
+
+def drug_trends(spark, source_dir):
+    return drugs.drug_trends(_mart(spark, source_dir))
+
+
+def co_prescribed_drugs(spark, source_dir):
+    return drugs.co_prescribed_drugs(_mart(spark, source_dir))
+
+
+def activity_daily(spark, source_dir):
+    """Build and publish the activity fact of prescribers and facilities."""
+    m = _mart(spark, source_dir)
+    return _published(spark, "activity_daily", facts.activity_daily(m.conformed(patient=True), m.src.item))
+
+
+def broken_references(spark, source_dir):
+    """Missing ids by reference; the referring rows go to quarantine tables."""
+    return loads.quarantine_broken_references(_store(spark), _mart(spark, source_dir).src)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxmart.config import warehouse_root
 from rxmart.functions import labels as L
 from rxmart.operators import enrich, facts, quality
-from rxmart.operators.tables import PartitionedTable, TableStore, append_new, merge_partials, upsert
+from rxmart.operators.tables import PartitionedTable, TableStore, append_new, merge_partials, union_all, upsert
 from rxmart.plans.mart import CONFORMED_TABLE, DIMENSION_TABLES, SNAPSHOT_TABLES, Mart
 from rxmart.sources import readers
 
@@ -94,7 +94,7 @@ def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, kee
     table = issuance_table(store)
     run_dir = table.stage(with_id_bucket(rows), sort_within=["prescriber_id", "day"])
     if check:
-        staged = store.spark.read.parquet(run_dir).drop(ID_BUCKET)
+        staged = store.spark.read.schema(f"{ISSUANCE_SCHEMA}, {ID_BUCKET} bigint").parquet(run_dir).drop(ID_BUCKET)
         quality.assert_contract(quality.check_issuance_contract(staged), "issuance")
     table.commit(run_dir, keep=keep, previous=previous)
     return read_issuance(store)
@@ -324,3 +324,81 @@ def guard_refresh(store: TableStore, name: str, refreshed: DataFrame) -> DataFra
     if months.where(~F.col("ok")).isEmpty():
         staging.commit_release()
     return months
+
+
+def quarantine_broken_references(store: TableStore, src) -> DataFrame:
+    """Write the rows with broken references to one quarantine table per source; return how many rows miss each id.
+
+    Sources and mart stay as they are.
+    """
+    counts = []
+    for name in dict.fromkeys(table for table, _, _ in quality.REFERENCES):
+        rows = src.table(name)
+        broken = union_all([quality.rows_with_broken_reference(rows, column, src.table(target))
+                            for table, column, target in quality.REFERENCES if table == name])
+        kept = store.replace_table(f"quarantine_{name}", broken)
+        counts.append(kept.groupBy(F.lit(name).alias("table_name"), "column_name", "missing_id").agg(
+            F.count_distinct(rows.columns[0]).alias("referring_rows")))
+    return union_all(counts)
+
+
+# repairs ------------------------------------------------------------------------------
+
+def issuance_differences(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Documents whose published issuance row is missing, outdated or deleted, with the columns that changed."""
+    columns = sorted(set(fresh.columns) - {"doc_id"})
+    old = published.select("doc_id", F.struct(*columns).alias("old"))
+    new = fresh.select("doc_id", F.struct(*columns).alias("new"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in columns]))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    problem = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "deleted").otherwise("outdated")
+    return (old.join(new, "doc_id", "full").select("doc_id", problem.alias("problem"), F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("changed"))
+            .where((F.col("problem") != "outdated") | (F.size("changed") > 0)))
+
+
+def repair_issuance(store: TableStore, fresh: DataFrame) -> DataFrame:
+    """Make the published issuance table equal ``fresh``, the issuance over the present sources; return what differed.
+
+    Every document is compared, not only recent ones. Only the id ranges with differences are rewritten, and one new
+    manifest shows them all at once; until then the old table stays readable.
+    """
+    parts = issuance_table(store).manifest()
+    published = issuance_table(store).read(schema=ISSUANCE_SCHEMA, entries=parts)
+    found = store.replace_table("issuance_repairs", issuance_differences(fresh.limit(0) if published is None else published, fresh))
+    touched = {r[0] for r in with_id_bucket(found).select(ID_BUCKET).distinct().collect()}
+    if touched:
+        rows = with_id_bucket(fresh).where(F.col(ID_BUCKET).isin(*touched)).drop(ID_BUCKET)
+        publish_issuance(store, rows, keep=lambda part: part not in touched, previous=parts)
+    return found
+
+
+DAILY_FACTS = tuple(name for name in DOCUMENT_FACTS if name.endswith("_daily"))
+
+
+def refresh_changed_days(store: TableStore, m: Mart, since_id: int) -> DataFrame:
+    """Bring the published daily facts up to date with the documents from ``since_id`` on, however late they are.
+
+    Only the days on which such documents were issued are computed again, from all documents of these days; the
+    published rows of other days are kept. All facts change in one release. Returned are rows and documents
+    per fact and day, and whether the day was computed again.
+    """
+    materialise_enriched(store.for_release(), m)
+    days = m.enriched.where(F.col("doc_id") >= since_id).select("day").distinct()
+    touched = Mart(m.spark, m.src.source_dir, check=False)
+    touched.set("enriched", m.enriched.join(days, "day", "left_semi"))
+    release = store.for_release()
+
+    def updated(name: str) -> DataFrame:
+        published, fresh = store.read_latest(name), touched.table(name)
+        return fresh if published is None else published.join(days, "day", "left_anti").unionByName(fresh)
+
+    written = _publish_tables(release, m, [(name, lambda name=name: updated(name), ["day"]) for name in DAILY_FACTS])
+    release.commit_release()
+    marked = days.withColumn("touched", F.lit(True))
+    counts = []
+    for name, path in written:
+        fact = store.spark.read.parquet(path)
+        docs = F.sum("docs") if "docs" in fact.columns else F.lit(None).cast("bigint")
+        counts.append(fact.groupBy(F.lit(name).alias("fact"), "day").agg(F.count(F.lit(1)).alias("rows"), docs.alias("docs")))
+    return union_all(counts).join(marked, "day", "left").select(
+        "fact", "day", "rows", "docs", F.coalesce("touched", F.lit(False)).alias("recomputed"))

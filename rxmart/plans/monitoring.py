@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions import labels as L
@@ -117,3 +117,29 @@ def suggest_drug_spellings(m) -> DataFrame:
     """For each prescribed drug text, the more common text that it probably misspells."""
     texts = m.drug_monthly.where(F.col("drug") != F.lit(L.UNKNOWN)).groupBy("drug").agg(F.sum("items").alias("items"))
     return drug_spellings.suggest_spellings(texts)
+
+
+def issuer_flow(m) -> DataFrame:
+    """Issuing people per month by where they come from: new, kept or returned; and those lost since the month before.
+
+    For every known state and overall, from its first month with people to the latest document month.
+    """
+    people = (facts.issuing_people(m.prescriber_daily, m.src.prescriber)
+              .select("state", "person_id", _month_number(L.month_of("day")).alias("month")).distinct())
+    everywhere = people.select(F.lit(L.ALL_STATES).alias("state"), "person_id", "month").distinct()
+    months = people.where(F.col("state") != F.lit(L.UNKNOWN_STATE)).unionByName(everywhere)
+    # A person has at most one row a month.
+    own = Window.partitionBy("state", "person_id").orderBy("month")
+    seen = months.withColumn("earlier", F.lag("month").over(own)).withColumn("later", F.lead("month").over(own))
+    came = seen.select("state", "month", F.when(F.col("earlier").isNull(), "newcomers").when(F.col("earlier") == F.col("month") - 1, "kept")
+                       .otherwise("returned").alias("kind"))
+    left = seen.where(F.col("later").isNull() | (F.col("later") > F.col("month") + 1)).select(
+        "state", (F.col("month") + 1).alias("month"), F.lit("lost").alias("kind"))
+    kinds = ("newcomers", "kept", "returned", "lost")
+    counts = came.unionByName(left).groupBy("state", "month").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    last = m.docs_daily.agg(_month_number(L.month_of(F.max("day"))).alias("last"))
+    spans = months.groupBy("state").agg(F.min("month").alias("first")).crossJoin(F.broadcast(last))
+    grid = spans.select("state", F.explode(F.sequence("first", "last")).alias("month"))
+    filled = grid.join(counts, ["state", "month"], "left").fillna(0, list(kinds))
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return filled.select("state", name.alias("month"), (F.col("newcomers") + F.col("kept") + F.col("returned")).alias("people"), *kinds)

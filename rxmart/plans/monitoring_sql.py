@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the monitoring jobs."""
 
-from rxmart.operators.mart_sql import ENRICHED_CTE, ISSUERS_MONTHLY_BASE, SERIAL_POOL_CTE
+from rxmart.operators.mart_sql import ENRICHED_CTE, ISSUERS_MONTHLY_BASE, ISSUING_PEOPLE_CTE, ITEMS_CTE, SERIAL_POOL_CTE
+from rxmart.operators.quality import REFERENCES
 
 ISSUANCE_BURSTS_SQL = "WITH " + ENRICHED_CTE + """,
 s AS (SELECT prescriber_id, issued_at, patient_id FROM enr WHERE signed AND prescriber_id IS NOT NULL),
@@ -72,3 +73,66 @@ need AS (
 SELECT p.prescriber_id, p.doc_type_id, p.state, p.available, p.used, coalesce(n.recent_docs, 0) AS recent_docs
 FROM pool p LEFT JOIN need n USING (prescriber_id, doc_type_id)
 WHERE p.available = 0 OR 10 * p.used >= 9 * (p.available + p.used)"""
+
+
+ISSUER_FLOW_SQL = "WITH " + ISSUING_PEOPLE_CTE + """,
+pm AS (
+  SELECT DISTINCT state, person_id, date_trunc('month', day) AS month FROM ip WHERE state <> '--'
+  UNION SELECT '**', person_id, date_trunc('month', day) FROM ip
+),
+grid AS (
+  SELECT state, CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), (SELECT CAST(max(day) AS TIMESTAMP) FROM enr), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM pm GROUP BY state
+),
+first AS (SELECT state, person_id, min(month) AS start FROM pm GROUP BY ALL),
+now AS (
+  SELECT p.state, p.month, count(*) AS people, count(*) FILTER (WHERE f.start = p.month) AS newcomers, count(q.person_id) AS kept
+  FROM pm p JOIN first f USING (state, person_id)
+  LEFT JOIN pm q ON q.state = p.state AND q.person_id = p.person_id AND q.month = p.month - INTERVAL 1 MONTH GROUP BY ALL
+),
+gone AS (
+  SELECT p.state, CAST(p.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS lost
+  FROM pm p ANTI JOIN pm q ON q.state = p.state AND q.person_id = p.person_id AND q.month = p.month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT g.state, strftime(g.month, '%Y-%m') AS month, coalesce(people, 0) AS people, coalesce(newcomers, 0) AS newcomers, coalesce(kept, 0) AS kept,
+       coalesce(people - newcomers - kept, 0) AS returned, coalesce(lost, 0) AS lost
+FROM grid g LEFT JOIN now USING (state, month) LEFT JOIN gone USING (state, month)"""
+
+DRUG_TRENDS_SQL = "WITH " + ITEMS_CTE + """,
+e AS (SELECT date_trunc('month', max(day)) AS open FROM enr),
+t AS (
+  SELECT unnest([state, '**']) AS state, drug, month >= strftime(open - INTERVAL 12 MONTH, '%Y-%m') AS newer FROM items, e
+  WHERE month >= strftime(open - INTERVAL 24 MONTH, '%Y-%m') AND month < strftime(open, '%Y-%m')
+),
+c AS (SELECT state, drug, count(*) FILTER (WHERE newer) AS items, count(*) FILTER (WHERE NOT newer) AS items_before FROM t GROUP BY ALL)
+SELECT state, drug, items, items_before, 100 * items / nullif(sum(items) OVER s, 0) AS share,
+       100 * items_before / nullif(sum(items_before) OVER s, 0) AS share_before,
+       CASE WHEN items > 0 THEN CAST(row_number() OVER (PARTITION BY state ORDER BY items DESC, drug) AS INTEGER) END AS position,
+       CASE WHEN items_before > 0 THEN CAST(row_number() OVER (PARTITION BY state ORDER BY items_before DESC, drug) AS INTEGER) END AS position_before
+FROM c WINDOW s AS (PARTITION BY state)"""
+
+CO_PRESCRIBED_DRUGS_SQL = "WITH " + ITEMS_CTE + """,
+h AS (
+  SELECT DISTINCT i.doc_id, g.drug FROM rx_item i JOIN rx_document d USING (doc_id) JOIN drug_label g USING (drug_id) WHERE g.drug <> 'UNKNOWN'
+),
+n AS (SELECT drug, count(*) AS docs FROM h GROUP BY drug)
+SELECT a.drug AS drug_a, b.drug AS drug_b, count(*) AS docs, any_value(na.docs) AS docs_a, any_value(nb.docs) AS docs_b,
+       count(*) * (SELECT count(DISTINCT doc_id) FROM h) / (any_value(na.docs) * any_value(nb.docs)) AS lift
+FROM h a JOIN h b ON a.doc_id = b.doc_id AND a.drug < b.drug JOIN n na ON na.drug = a.drug JOIN n nb ON nb.drug = b.drug GROUP BY ALL"""
+
+ACTIVITY_DAILY_SQL = "WITH " + ENRICHED_CTE + """,
+i AS (SELECT doc_id, count(DISTINCT rx_item_id) AS items FROM rx_item GROUP BY doc_id)
+SELECT day, prescriber_id, facility_id, doc_type_id, count(*) AS docs, count(*) FILTER (WHERE signed) AS signed,
+       count(*) FILTER (WHERE cancelled) AS cancelled, count(DISTINCT patient_id) AS patients, CAST(coalesce(sum(items), 0) AS BIGINT) AS items
+FROM enr LEFT JOIN i USING (doc_id) WHERE prescriber_id IS NOT NULL GROUP BY ALL"""
+
+FIRST_COLUMNS = {"rx_document": "doc_id", "rx_item": "rx_item_id"}
+
+
+def _first_column(table: str) -> str:
+    return FIRST_COLUMNS.get(table, table.removeprefix("rx_") + "_id")
+
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(DISTINCT {_first_column(table)}) AS referring_rows
+FROM {table} WHERE {column} NOT IN (SELECT {_first_column(target)} FROM {target}) GROUP BY {column}""" for table, column, target in REFERENCES)

@@ -173,3 +173,44 @@ def test_reports_on_empty_extracts_are_empty(spark, tmp_path):
 def test_nested_periods_share_their_last_day():
     periods = cubes.periods_ending(D(2026, 3, 1), (7, 30))
     assert periods == {"all": None, "7": D(2026, 2, 22), "30": D(2026, 1, 30)}
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_a_repaired_issuance_table_equals_its_sources(spark, small_mart, tmp_path):
+    store, fresh = TableStore(spark, str(tmp_path)), small_mart.issuance
+    stale = fresh.where("doc_id % 7 <> 1").withColumn("signed", F.col("signed") & (F.col("doc_id") % 7 != 2))
+    loads.publish_issuance(store, stale)
+    found = loads.repair_issuance(store, fresh.where("doc_id % 7 <> 3")).collect()
+    assert {(r.doc_id % 7, r.problem, tuple(r.changed)) for r in found} == {(1, "missing", ()), (2, "outdated", ("signed",)), (3, "deleted", ())}
+    assert rows_of(loads.read_issuance(store)) == rows_of(fresh.where("doc_id % 7 <> 3"))
+    before = loads.issuance_table(store).manifest()
+    assert loads.repair_issuance(store, fresh.where("doc_id % 7 <> 3")).count() == 0
+    assert loads.issuance_table(store).manifest() == before
+
+
+def test_refreshed_days_equal_a_full_build(spark, small_dir, tmp_path):
+    store, m, old = TableStore(spark, str(tmp_path)), Mart(spark, small_dir), Mart(spark, small_dir)
+    top = m.src.document.agg(F.max("doc_id")).first()[0]
+    old.set("enriched", m.enriched.where(F.col("doc_id") < top - 50))
+    loads.write_facts(store, old, loads.DAILY_FACTS)
+    report = loads.refresh_changed_days(store, m, top - 50)
+    again = report.where("recomputed").select("day").distinct().count()
+    assert 0 < again <= 51
+    full = Mart(spark, small_dir)
+    for name in loads.DAILY_FACTS:
+        assert rows_of(store.read_latest(name).select(full.table(name).columns)) == rows_of(full.table(name)), name
+    second = loads.refresh_changed_days(store, Mart(spark, small_dir), top + 1)
+    assert second.where("recomputed").isEmpty() and rows_of(second.drop("recomputed")) == rows_of(report.drop("recomputed"))
+
+
+def test_broken_references_keep_their_rows_for_repair(spark, tmp_path):
+    tables = one_prescriber([T(2026, 1, 1)] * 3)
+    tables["rx_document"] += [doc(9, 77, T(2026, 1, 2)), doc(9, 77, T(2026, 1, 2)), doc(10, 77, T(2026, 1, 2))]
+    store = TableStore(spark, str(tmp_path / "store"))
+    found = loads.quarantine_broken_references(store, Mart(spark, write_sources(spark, tmp_path, tables)).src)
+    assert {(r.table_name, r.column_name, r.missing_id): r.referring_rows for r in found.collect()} == {
+        ("rx_document", "visit_id", 77): 2, ("rx_affiliation", "prescriber_id", 7): 1, ("rx_facility", "facility_id", 1): 1}
+    assert store.read_latest("quarantine_rx_document").count() == 3

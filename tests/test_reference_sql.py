@@ -140,6 +140,11 @@ CASES = {
     "folded_type_mixes": (jobs.folded_type_mixes, W.FOLDED_TYPE_MIXES_SQL),
     "issuer_trend_by_state": (jobs.issuer_trend_by_state, W.ISSUER_TREND_BY_STATE_SQL),
     "pool_restock": (jobs.pool_restock, W.POOL_RESTOCK_SQL),
+    "issuer_flow": (jobs.issuer_flow, W.ISSUER_FLOW_SQL),
+    "drug_trends": (jobs.drug_trends, W.DRUG_TRENDS_SQL),
+    "co_prescribed_drugs": (jobs.co_prescribed_drugs, W.CO_PRESCRIBED_DRUGS_SQL),
+    "activity_daily": (jobs.activity_daily, W.ACTIVITY_DAILY_SQL),
+    "broken_references": (jobs.broken_references, W.BROKEN_REFERENCES_SQL),
 }
 
 # Reports whose row order is part of their answer.
