@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.frames import cut_lineage
 
+SHARES = 32  # places that the neighbours of one node are dealt out to
+
 
 def local_components(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """The smallest index that each of ``count`` nodes can reach over the edges left-right."""
@@ -52,7 +54,16 @@ def _ordered(edges: DataFrame) -> DataFrame:
 
 
 def _rewired(edges: DataFrame, chosen: str) -> DataFrame:
-    """Hang the chosen neighbours b of every a, and a itself, on the smallest of a and its neighbours."""
-    smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    moved = edges.where(chosen).join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    """Hang the chosen neighbours b of every a, and a itself, on the smallest of a and its neighbours.
+
+    A node may have a large share of all edges, so its neighbours are dealt out to SHARES places
+    and the smallest neighbour is sent to each place that has any of them.
+    """
+    share = f"cast(pmod(xxhash64(b), {SHARES}) AS int)"
+    smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"),
+                                      F.bit_or(F.expr(f"shiftleft(1L, {share})")).alias("places"))
+    sent = smallest.select("a", "root", F.explode(F.expr(
+        f"filter(sequence(0, {SHARES - 1}), s -> getbit(places, s) = 1)")).alias("share"))
+    moved = (edges.where(chosen).withColumn("share", F.expr(share)).join(sent, ["a", "share"])
+             .select(F.col("b").alias("a"), F.col("root").alias("b")))
     return moved.union(smallest.select("a", F.col("root").alias("b")))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rxmart.llm import embedding_links, mixing, repeated_spans, shingle_join
+from rxmart.llm import components, embedding_links, mixing, repeated_spans, shingle_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long"
 
@@ -156,3 +156,15 @@ def test_pipeline_keeps_clean_documents(spark, corpus, tmp_path, rows):
     assert similar.columns == docs.columns
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert all(r.intact for r in out) and bool(out) == (rows == "all")
+
+
+def test_components_with_a_node_that_most_edges_meet(spark):
+    """One node has most of the edges, a chain hangs on it, and loops and repeated edges change nothing."""
+    count = 400
+    edges = [(200, i) for i in range(100, count)] + [(i, i + 1) for i in range(90, 100)] + [(5, 6), (6, 5), (5, 6), (7, 7)]
+    named = [(i * 7919 % 1009 - 500) for i in range(count)]  # ids in no order, some negative
+    rows = [(named[a], named[b]) for a, b in edges]
+    found = components.connected_components(spark.createDataFrame(rows, "a long, b long"))
+    hub, pair = named[90:], named[5:7]
+    want = {**{n: min(hub) for n in hub}, **{n: min(pair) for n in pair}}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want.items())
