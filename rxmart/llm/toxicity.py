@@ -105,8 +105,9 @@ def fit_model(texts: Sequence[str | None], labels: Sequence[int], epochs: int =
     ids: dict[str, int] = {}
     documents = [np.array([ids.setdefault(w, len(ids)) for w in WORD.findall((t or "").lower())], np.int32) for t in texts]
     vocabulary = list(ids) or [""]
-    parts = [ngram_buckets(vocabulary[at:at + 20_000]) for at in range(0, len(vocabulary), 20_000)]
-    flat, counts = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
+    del ids
+    parts = [[part.astype(np.int32) for part in ngram_buckets(vocabulary[at:at + 5_000])] for at in range(0, len(vocabulary), 5_000)]
+    flat, counts = (np.concatenate(column) for column in zip(*parts))
     del parts, vocabulary
     starts = np.concatenate(([0], np.cumsum(counts)))
 
