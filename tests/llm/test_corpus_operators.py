@@ -46,7 +46,9 @@ def roots(count, links):
     return [find(i) for i in range(count)]
 
 
-def test_similar_groups_equal_all_pairs(spark, corpus):
+@pytest.mark.parametrize("task", [2_000_000, 300])  # all groups in one task, and large ones split over several
+def test_similar_groups_equal_all_pairs(spark, corpus, monkeypatch, task):
+    monkeypatch.setattr(shingle_join, "TASK_SHINGLES", task)
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -79,11 +81,16 @@ def test_removed_bytes_equal_a_plain_count(spark, corpus):
                 gone[i:i + 200] = [True] * 200
         kept = bytes(b for b, g in zip(text, gone) if not g)
         row = got[key]
-        assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(text), sum(gone), kept)
+        runs = sum(now and not before for before, now in zip([False, *gone], gone))
+        assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(text), sum(gone), runs, kept)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-def test_embedding_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("cell, residents", [(4096, 8192), (8, 3)])  # one cell, and many that are split over tasks
+def test_embedding_links_equal_all_pairs(spark, monkeypatch, cell, residents):
+    monkeypatch.setattr(embedding_links, "CELL", cell)
+    monkeypatch.setattr(embedding_links, "RESIDENTS", residents)
+    monkeypatch.setattr(embedding_links, "TOLD", 2 * residents)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 8))
     vectors = [*base, *(base[:15] + rng.normal(size=(15, 8)) * 0.1), base[0], base[0] * 1e200, np.zeros(8)]
