@@ -3,8 +3,9 @@
 Texts with equal shingle sets are one node. Two sets that are similar enough must share
 several of the first shingles of any common order, so only texts that share enough of these go
 on. The order puts shingles that many texts have last, which keeps common passages from
-connecting texts that are not alike. Texts connected by such shingles form a family. Families go to tasks as a whole, large
-ones block against block. Inside, shingles are hashed into groups and a set becomes the point
+connecting texts that are not alike. Texts that may share enough with each other form a family; a few
+shingles in common don't join two, so families don't run together as a corpus grows. Families go to
+tasks as a whole, large ones block against block. Inside, shingles are hashed into groups and a set becomes the point
 of its group counts; an R-tree over the points bounds the overlap of two boxes by the sum of
 the smaller coordinates, and only pairs that the bound lets through are compared shingle by
 shingle. No link is missed and none is approximate; shingles and sets are told apart by 64-bit
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.components import connected_components
@@ -32,6 +33,7 @@ PERCENT = 75
 GROUPS = 256  # coordinates of a point
 LEAF = 16
 PASSES = 2  # of leaving out texts that share too little
+FEW = 16  # texts with a shingle, up to which they are paired with each other
 TASK_SHINGLES = 2_000_000  # compared with each other in one task
 SAMPLE = 20_000  # texts that show which shingles are common; this only changes their order
 COMMON, MOST_COMMON = 3, 200_000  # times in the sample, and how many are put last at most
@@ -131,6 +133,32 @@ def shared_by_several(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions("token", "node").mapInArrow(runs, "token long, node long, pivot long")
 
 
+def likely_links(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect every two nodes which may share enough first shingles to be similar.
+
+    ``shared`` has distinct (token, node), ``sizes`` has node and n_shingles. Shingles of few nodes are
+    counted pair by pair; frequent ones count as shared wherever both nodes have some. Two nodes
+    without a rare shingle in common must share enough frequent ones, so they meet in one even if each
+    leaves out its most frequent ones, all but one of the number that they must share.
+    """
+    shared = cut_lineage(shared)
+    counted = cut_lineage(shared.join(shared.groupBy("token").agg(F.count("*").alias("holders")), "token"))
+    rare, frequent = counted.where(F.col("holders") <= FEW), counted.where(F.col("holders") > FEW)
+    known = cut_lineage(sizes.join(frequent.groupBy("node").agg(F.count("*").alias("frequent")), "node", "left").selectExpr(
+        "node", "n_shingles AS size", f"{least_shared('n_shingles', percent)} AS needed", "coalesce(frequent, 0) AS frequent"))
+    one, other = (known.select(*[F.col(c).alias(f"{c}_{side}") for c in known.columns]) for side in "ab")
+    pairs = (rare.select("token", F.col("node").alias("node_a")).join(rare.select("token", F.col("node").alias("node_b")), "token")
+             .where("node_a < node_b").groupBy("node_a", "node_b").agg(F.count("*").alias("rare")))
+    near = (pairs.join(one, "node_a").join(other, "node_b")
+            .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+            .where("rare + least(frequent_a, frequent_b) >= greatest(needed_a, needed_b)"))
+    rarest_first = Window.partitionBy("node").orderBy("holders", "token")
+    first = (frequent.join(known.where("frequent >= needed"), "node").withColumn("place", F.row_number().over(rarest_first))
+             .where("place <= frequent - needed + 1"))
+    meeting = shared_by_several(first.select("token", "node")).where("node <> pivot")
+    return near.selectExpr("node_a AS a", "node_b AS b").union(meeting.selectExpr("node AS a", "pivot AS b"))
+
+
 @dataclass
 class Box:
     """An R-tree node: the largest count per group, the range of set sizes, and its rows or halves."""
@@ -227,7 +255,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
                   .where(f"shared >= {least_shared('n_shingles', percent)}"))
         survivors = cut_lineage(enough.select("node", "doc_id", "n_shingles"))
         shared = shared_by_several(several.join(survivors.select("node"), "node", "left_semi").select("token", "node"))
-    families = connected_components(shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    families = connected_components(likely_links(shared.select("token", "node"), survivors, percent))
     links = _links_in_families(documents, survivors.join(families, "node"), words, percent)
     found = connected_components(links)
     named = found.join(nodes, "node")

@@ -60,6 +60,18 @@ def test_similar_groups_equal_all_pairs(spark, corpus, monkeypatch, task):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), want[r.doc_id]) for r in got)
 
 
+@pytest.mark.parametrize("copies", [2, 20])  # shingles of few texts, and of more than are paired with each other
+def test_a_shared_passage_does_not_join_families(spark, copies):
+    """Groups of near copies in a chain: each has 40 shingles of its own, and 3 in common with the next group."""
+    groups = 6
+    tokens = lambda g: [*range(100 * g, 100 * g + 43), *range(100 * g + 100, 100 * g + 103)]
+    shared = [(t, 1000 * g + c) for g in range(groups) for c in range(copies) for t in tokens(g)]
+    sizes = spark.createDataFrame([(1000 * g + c, 120) for g in range(groups) for c in range(copies)], "node long, n_shingles long")
+    links = shingle_join.likely_links(spark.createDataFrame(shared, "token long, node long"), sizes, 75)
+    families = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert families == {1000 * g + c: 1000 * g for g in range(groups) for c in range(copies)}
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     words = [f"w{i}" for i in range(80)]
     first, other, third = " ".join(words[:40]), " ".join(words[40:]), " ".join(words[20:60])
