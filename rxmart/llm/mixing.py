@@ -133,7 +133,11 @@ def draw_shards(sources: Sequence[Source], shards: int = SHARDS, seed: int = 11)
 
 
 def slots(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK, shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """Every slot of the mix: shard, source number, pass over the source, block number, and how many of its words count."""
+    """Every slot of the mix: shard, source number, pass over the source, block number, and how many of its words count.
+
+    Spark takes the slots for a small table, since they are listed from one. They grow with the
+    corpus, so joins with them ask for a merge; a broadcast would gather them all in the driver.
+    """
     spark = documents.sparkSession
     steps = [(s.number, turn, step, shift, max(1, s.blocks), s.slots - 1, s.last)
              for s in sources for turn, (step, shift) in enumerate(s.passes)]
@@ -144,7 +148,7 @@ def slots(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK, s
     listed = stretches.repartition(F.col("shard"), F.col("first")).select(
         "shard", "number", F.explode(F.sequence("first", F.least(F.col("first") + STRETCH, F.col("stop")) - 1)).alias("slot"))
     turns = spark.createDataFrame(steps, "source_number int, turn long, step long, shift long, blocks long, last_slot long, last long")
-    return (listed.join(turns, (F.col("number") == F.col("source_number")) & F.expr("slot div blocks = turn"))
+    return (listed.join(F.broadcast(turns), (F.col("number") == F.col("source_number")) & F.expr("slot div blocks = turn"))
             .select("shard", "slot", "number", "turn", F.expr("(step * (slot % blocks) + shift) % blocks").alias("block"),
                     F.when(F.col("slot") == F.col("last_slot"), F.col("last")).otherwise(block).alias("words")))
 
@@ -158,9 +162,10 @@ def packed(documents: DataFrame, sources: Sequence[Source], block: int = BLOCK)
     steps, over small hashed buckets and then inside each, so a large source is no large group.
     """
     spark = documents.sparkSession
+    # Broadcast by name: Spark takes the documents for the smaller side and would gather them in the driver.
     names = spark.createDataFrame([(s.number, s.name) for s in sources], "number int, name string")
     count = max(1, math.ceil(documents.count() / BUCKET))
-    rows = (documents.where("size > 0").join(names, F.col("source").eqNullSafe(F.col("name")))
+    rows = (documents.where("size > 0").join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "text_key", "number", "size", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(count)).alias("bucket")))
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("number", "bucket").agg(F.sum("size").alias("total"))
@@ -189,11 +194,11 @@ def words_taken(documents: DataFrame, block: int = BLOCK, weights: Sequence[floa
     rows = sized_documents(documents)
     sources = plan_sources(rows, block, weights)
     uses = slots(documents, sources, block).groupBy("number", "block", "words").agg(F.count("*").alias("uses"))
-    taken = (packed(rows, sources, block).join(uses, ["number", "block"])
+    taken = (packed(rows, sources, block).join(uses.hint("merge"), ["number", "block"])
              .groupBy("doc_id", "text_key").agg(F.sum(F.expr("greatest(least(high - low, words - at), 0L) * uses")).alias("taken")))
     totals = documents.sparkSession.createDataFrame(
         [(s.name, s.size, s.target) for s in sources], "name string, source_size long, target double")
-    return (rows.join(totals, F.col("source").eqNullSafe(F.col("name"))).join(taken, ["doc_id", "text_key"], "left")
+    return (rows.join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("name"))).join(taken, ["doc_id", "text_key"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"))
 
 
@@ -228,7 +233,7 @@ def mixed(documents: DataFrame, block: int = BLOCK, weights: Sequence[float] = W
     """
     rows = sized_documents(documents)
     sources = plan_sources(rows, block, weights)
-    ranges = (packed(rows, sources, block).join(slots(documents, sources, block), ["number", "block"])
+    ranges = (packed(rows, sources, block).join(slots(documents, sources, block).hint("merge"), ["number", "block"])
               .withColumn("high", F.expr("least(high, low + words - at)")).where("high > low")
               .groupBy("doc_id", "text_key", "turn")
               .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))

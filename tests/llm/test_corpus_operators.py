@@ -187,3 +187,15 @@ def test_components_with_a_node_that_most_edges_meet(spark):
     hub, pair = named[90:], named[5:7]
     want = {**{n: min(hub) for n in hub}, **{n: min(pair) for n in pair}}
     assert sorted(tuple(r) for r in found.collect()) == sorted(want.items())
+
+
+def test_source_mix_broadcasts_no_documents(spark, corpus, tmp_path):
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(corpus, SCHEMA).write.parquet(path)
+    plan = mixing.words_taken(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sent = [i for i, line in enumerate(plan) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        end = next((j for j in range(i + 1, len(plan)) if depth(plan[j]) <= depth(plan[i])), len(plan))
+        assert not any("doc_id" in line for line in plan[i:end])
