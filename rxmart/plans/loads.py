@@ -383,7 +383,8 @@ def refresh_changed_days(store: TableStore, m: Mart, since_id: int) -> DataFrame
     per fact and day, and whether the day was computed again.
     """
     materialise_enriched(store.for_release(), m)
-    days = m.enriched.where(F.col("doc_id") >= since_id).select("day").distinct()
+    # One row per calendar day: sent to all tasks, so that neither documents nor facts are shuffled to find their days.
+    days = F.broadcast(m.enriched.where(F.col("doc_id") >= since_id).select("day").distinct())
     touched = Mart(m.spark, m.src.source_dir, check=False)
     touched.set("enriched", m.enriched.join(days, "day", "left_semi"))
     release = store.for_release()
