@@ -80,8 +80,14 @@ def read_issuance(store: TableStore) -> DataFrame | None:
     return issuance_table(store).read(schema=ISSUANCE_SCHEMA)
 
 
+def stage_issuance(store: TableStore, rows: DataFrame, clustered: bool = False) -> tuple[str, DataFrame]:
+    """Write issuance rows by doc_id range without publishing them; return their folder and the written rows."""
+    run_dir = issuance_table(store).stage(with_id_bucket(rows), sort_within=["prescriber_id", "day"], clustered=clustered)
+    return run_dir, store.spark.read.schema(f"{ISSUANCE_SCHEMA}, {ID_BUCKET} bigint").parquet(run_dir).drop(ID_BUCKET)
+
+
 def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, keep=None,
-                     previous: dict[int, str] | None = None) -> DataFrame:
+                     previous: dict[int, str] | None = None, clustered: bool = False) -> DataFrame:
     """Stage rows partitioned by doc_id range, check the issuance contract, then publish.
 
     The contract (no NULL key columns, no repeated doc_id) is checked on the
@@ -89,14 +95,13 @@ def publish_issuance(store: TableStore, rows: DataFrame, check: bool = True, kee
     manifest is written, leaving the published table unchanged. Rows are sorted by
     prescriber and day inside each file, so drill-downs on one prescriber skip
     most row groups. ``keep`` names the partitions of the previous version that
-    stay (see :class:`PartitionedTable`).
+    stay (see :class:`PartitionedTable`). ``clustered`` rows come by id, as ``Mart.issuance_by_id``
+    gives them, and are written without another shuffle.
     """
-    table = issuance_table(store)
-    run_dir = table.stage(with_id_bucket(rows), sort_within=["prescriber_id", "day"])
+    run_dir, staged = stage_issuance(store, rows, clustered)
     if check:
-        staged = store.spark.read.schema(f"{ISSUANCE_SCHEMA}, {ID_BUCKET} bigint").parquet(run_dir).drop(ID_BUCKET)
         quality.assert_contract(quality.check_issuance_contract(staged), "issuance")
-    table.commit(run_dir, keep=keep, previous=previous)
+    issuance_table(store).commit(run_dir, keep=keep, previous=previous)
     return read_issuance(store)
 
 
@@ -124,7 +129,7 @@ def load_issuance_incremental(store: TableStore, m: Mart, batch_size: int = BATC
     top = table.read(parts=[max(parts)], schema=ISSUANCE_SCHEMA, entries=parts) if parts else None
     loaded_max = None if top is None else top.agg(F.max("doc_id")).first()[0]
     if loaded_max is None:
-        return publish_issuance(store, m.issuance)
+        return publish_issuance(store, m.issuance_by_id, clustered=True)
     current = table.read(schema=ISSUANCE_SCHEMA, entries=parts)
     source_min = m.src.document.agg(F.min("doc_id")).first()[0]
     if source_min is None:
@@ -356,19 +361,22 @@ def issuance_differences(published: DataFrame, fresh: DataFrame) -> DataFrame:
             .where((F.col("problem") != "outdated") | (F.size("changed") > 0)))
 
 
-def repair_issuance(store: TableStore, fresh: DataFrame) -> DataFrame:
+def repair_issuance(store: TableStore, fresh: DataFrame, clustered: bool = False) -> DataFrame:
     """Make the published issuance table equal ``fresh``, the issuance over the present sources; return what differed.
 
-    Every document is compared, not only recent ones. Only the id ranges with differences are rewritten, and one new
-    manifest shows them all at once; until then the old table stays readable.
+    Every document is compared, not only recent ones. ``fresh`` is computed and written once, then compared as
+    written. One new manifest shows its id ranges with differences all at once; until then the old table stays
+    readable, and all other ranges stay where they are. For ``clustered`` see :func:`publish_issuance`.
     """
-    parts = issuance_table(store).manifest()
-    published = issuance_table(store).read(schema=ISSUANCE_SCHEMA, entries=parts)
-    found = store.replace_table("issuance_repairs", issuance_differences(fresh.limit(0) if published is None else published, fresh))
+    table = issuance_table(store)
+    parts = table.manifest()
+    published = table.read(schema=ISSUANCE_SCHEMA, entries=parts)
+    run_dir, staged = stage_issuance(store, fresh, clustered)
+    found = store.replace_table("issuance_repairs", issuance_differences(staged.limit(0) if published is None else published, staged))
     touched = {r[0] for r in with_id_bucket(found).select(ID_BUCKET).distinct().collect()}
     if touched:
-        rows = with_id_bucket(fresh).where(F.col(ID_BUCKET).isin(*touched)).drop(ID_BUCKET)
-        publish_issuance(store, rows, keep=lambda part: part not in touched, previous=parts)
+        quality.assert_contract(quality.check_issuance_contract(staged), "issuance")
+        table.commit(run_dir, keep=lambda part: part not in touched, previous=parts, only=touched)
     return found
 
 

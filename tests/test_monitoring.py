@@ -191,6 +191,38 @@ def test_a_repaired_issuance_table_equals_its_sources(spark, small_mart, tmp_pat
     assert loads.issuance_table(store).manifest() == before
 
 
+def test_a_repair_computes_the_sources_once_and_rewrites_only_ranges_with_differences(spark, tmp_path):
+    store, computed = TableStore(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def code(doc_id):
+        computed.add(1)
+        return f"q{doc_id}"
+
+    ids = spark.range(0, 3 * loads.BATCH_SIZE, loads.BATCH_SIZE // 4).withColumnRenamed("id", "doc_id")
+    fresh = ids.selectExpr("doc_id", "date'2026-01-02' AS day", "timestamp_ntz'2026-01-02 03:04:05' AS issued_at", "7L AS prescriber_id",
+                           "'KA' AS state", "1 AS doc_type_id", "1L AS facility_id", "true AS signed", "false AS cancelled").withColumn("qr_code", code("doc_id"))
+    loads.publish_issuance(store, fresh.where(F.col("doc_id") != loads.BATCH_SIZE))
+    before, computed.value = loads.issuance_table(store).manifest(), 0
+    assert [tuple(r) for r in loads.repair_issuance(store, fresh).collect()] == [(loads.BATCH_SIZE, "missing", [])]
+    assert computed.value == 12
+    after = loads.issuance_table(store).manifest()
+    assert [part for part in after if after[part] != before[part]] == [1]
+    assert loads.read_issuance(store).count() == 12
+
+
+def test_issuance_by_id_equals_issuance(spark, tmp_path):
+    long_ago, tables = T(2026, 1, 2, 3, 4, 5), one_prescriber([T(2026, 1, 2, 3, i) for i in range(6)])
+    tables["rx_document"] += [tables["rx_document"][2], doc(2, 3, long_ago, qr="other row of this id"), doc(5, 5, long_ago),
+                              doc(600_000, 1, long_ago, qr="x"), doc(600_001, 99, long_ago)]
+    m = Mart(spark, write_sources(spark, tmp_path, tables))
+    assert m.issuance.count() == 9
+    assert rows_of(m.issuance_by_id) == rows_of(m.issuance)
+    by_id, plain = (m.conformed(("qr_code",), patient=True, by_id=by_id) for by_id in (True, False))
+    assert by_id.columns == plain.columns and rows_of(by_id) == rows_of(plain)
+    assert by_id.count() == 10
+
+
 def test_refreshed_days_equal_a_full_build(spark, small_dir, tmp_path):
     store, m, old = TableStore(spark, str(tmp_path)), Mart(spark, small_dir), Mart(spark, small_dir)
     top = m.src.document.agg(F.max("doc_id")).first()[0]
