@@ -184,8 +184,9 @@ def merge_partial_counts(store: TableStore, m: Mart, batch_size: int = BATCH_SIZ
 
 
 def materialise_enriched(store: TableStore, m: Mart) -> None:
-    """Write the conformed documents once and make the mart read them back."""
-    path = store.publish(CONFORMED_TABLE, m.enriched)
+    """Write the conformed documents once, neighbouring ids together, and make the mart read them back."""
+    path = store.publish(CONFORMED_TABLE, m.conformed(("channel", "app_version", "qr_code"), patient=True, by_id=True),
+                         sort_within=["doc_id"])
     e = store.spark.read.parquet(path)
     m.set("enriched", e)
 
@@ -260,7 +261,7 @@ def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None =
 
     Steps run in dependency order: conformed documents, then dimensions and
     document facts, then issuance (contract-checked), the peak day and the
-    prescriber facts, then the snapshots from the published facts. Independent
+    facts that read the daily prescriber fact, then the snapshots from the published facts. Independent
     tables of a step are written concurrently. All tables belong to one release, which
     readers see only once the last table is written: the first failure stops the job
     and leaves the whole earlier mart in place. Running it twice publishes identical
@@ -271,10 +272,11 @@ def build_mart(spark: SparkSession, source_dir: str, store: TableStore | None =
     m = Mart(spark, source_dir, check=False)
     materialise_enriched(store, m)
     dimensions = [(n, lambda n=n: m.table(n), None) for n in DIMENSION_TABLES]
-    published = _publish_tables(store, m, dimensions + _document_fact_builds(m.table), parallel)
-    m.set("issuance", publish_issuance(store, m.issuance))
+    first = [b for b in _document_fact_builds(m.table) if b[0] != "specialty_daily"]
+    published = _publish_tables(store, m, dimensions + first, parallel)
+    m.set("issuance", publish_issuance(store, m.issuance_by_id, clustered=True))
     published.append(("issuance", issuance_table(store).base))
-    second = [("peak_day", lambda: m.peak_day, None)] + [(n, lambda n=n: m.table(n), None) for n in PRESCRIBER_FACTS]
+    second = [("specialty_daily", lambda: m.specialty_daily, ["day"]), ("peak_day", lambda: m.peak_day, None)] + [(n, lambda n=n: m.table(n), None) for n in PRESCRIBER_FACTS]
     published += _publish_tables(store, m, second, parallel)
     published += refresh_snapshots(store, m, parallel)
     store.commit_release()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from builder import T, doc, write_sources
-from rxmart.operators import quality, snapshots
+from rxmart.operators import enrich, quality, snapshots
 from rxmart.operators.tables import TableStore, append_new, merge_partials, upsert
 from rxmart.plans import loads
 from rxmart.plans.mart import MART_TABLES, Mart
@@ -103,6 +103,20 @@ def test_contract_violation_stops_publishing(spark, tmp_path):
     assert store.read_latest("issuance") is None
 
 
+def test_a_build_keeps_neighbouring_documents_in_one_file(spark, tmp_path):
+    step = enrich.ID_RANGE // 10
+    src = write_sources(spark, tmp_path, {
+        "rx_document": [doc(i * step, i % 7, T(2026, 1, 1 + i % 28), qr=str(i)) for i in range(200)],
+        "rx_visit": [(i, 1, None) for i in range(7)], "rx_affiliation": [(1, 7, 1, "S", None)], "rx_facility": [(1, "KA", "55")],
+    })
+    store, m = TableStore(spark, str(tmp_path / "w")), Mart(spark, src)
+    loads.materialise_enriched(store, m)
+    for rows in (m.enriched, loads.publish_issuance(store, m.issuance_by_id, clustered=True)):
+        ranges = rows.select(F.floor(F.col("doc_id") / enrich.ID_RANGE).alias("ids"), F.input_file_name().alias("file"))
+        assert ranges.count() == 200
+        assert ranges.distinct().count() == 20
+
+
 def test_build_mart_publishes_every_table_twice_identically(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "w"))
     first = {r.table_name: r.rows for r in loads.build_mart(spark, small_dir, store).collect()}
